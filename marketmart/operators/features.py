@@ -32,6 +32,15 @@ SPEND_COLUMNS = ["total_order_costs", "avg_order_cost", "num_installment_orders"
 FLAG_COLUMNS = ["used_money_transfer", "used_installments", "used_cancel"]
 MART_COLUMNS = KEYS + ACTIVITY_COLUMNS + SPEND_COLUMNS + FLAG_COLUMNS
 
+# Stored schema of the mart, as DDL.
+MART_SCHEMA = (
+    "user_id string, region string, first_order_ts timestamp_ntz, last_order_ts timestamp_ntz, "
+    "lifetime interval day to second, total_orders bigint, avg_order_rating double, "
+    "num_orders_with_rating bigint, num_canceled_orders bigint, canceled_orders_ratio double, "
+    "total_order_costs decimal(28,2), avg_order_cost decimal(18,2), "
+    "num_installment_orders bigint, num_orders_with_promo bigint, used_money_transfer int, "
+    "used_installments int, used_cancel int")
+
 # Columns that a group with a NULL key cannot have (they come from key-matched joins).
 MASKED_COLUMNS = SPEND_COLUMNS + FLAG_COLUMNS
 
@@ -127,13 +136,19 @@ def user_payment_flags(scope: DataFrame, payments: DataFrame,
 
 def features_over(scope: DataFrame, tables: Tables,
                   config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All 17 mart columns for the groups of ``scope`` in one aggregation.
+    """All 17 mart columns for the groups of ``scope`` in one aggregation."""
+    features = order_features(tables.order_items, tables.order_reviews, tables.order_payments,
+                              config)
+    return features_from(scope, features, config)
+
+
+def features_from(scope: DataFrame, features: DataFrame,
+                  config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All 17 mart columns for the groups of ``scope``, given order-level ``features``.
 
     Groups whose user_id or region is NULL keep their activity columns; their spend and flag
     columns are NULL, as a key-matched join of separate aggregates would leave them.
     """
-    features = order_features(tables.order_items, tables.order_reviews, tables.order_payments,
-                              config)
     wide = _wide_orders(scope, features)
     grouped = wide.groupBy(*KEYS).agg(*activity_aggregates(config), *spend_aggregates(config),
                                       *flag_aggregates(config))

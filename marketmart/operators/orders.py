@@ -148,12 +148,15 @@ def _transfer_first(key: Column) -> Column:
         F.when(F.pmod(key, F.lit(4)) == _TRANSFER, 1).otherwise(0))
 
 
-def order_features(items: DataFrame | None = None, reviews: DataFrame | None = None,
+def order_partials(items: DataFrame | None = None, reviews: DataFrame | None = None,
                    payments: DataFrame | None = None,
                    config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per order found in any given child table, with the order-level features the
-    mart needs: ``order_cost``, ``order_rating``, ``installment_orders``, ``promo_orders``
-    (NULL when the order has no payment rows) and ``transfer_first``.
+    """Mergeable per-order partial aggregates of the given child tables.
+
+    Columns: ``price_sum``, ``delivery_sum``, ``score_sum``, ``score_count``, ``installment``,
+    ``promo`` (NULL when the order has no payment rows) and ``payment_key``.  Partials of the same
+    order from different inputs combine exactly with ``merge_partials`` (sums, maxima, minimum),
+    which is what the incremental refresh relies on.
     """
     money, score, flag, key = "decimal(18,2)", "int", "int", "bigint"
     shape = ["order_id", "price", "delivery_cost", "score", "inst", "promo", "pay_key"]
@@ -177,19 +180,47 @@ def order_features(items: DataFrame | None = None, reviews: DataFrame | None = N
             inst=installment_flag(config), promo=promo_flag(config),
             pay_key=first_payment_key(config))))
     if not parts:
-        raise ValueError("order_features needs at least one child table")
+        raise ValueError("order_partials needs at least one child table")
     rows = reduce(DataFrame.unionByName, parts)
-    agg = rows.groupBy("order_id").agg(
-        F.sum("price").alias("_p"), F.sum("delivery_cost").alias("_d"),
-        F.sum("score").alias("_s"), F.count("score").alias("_n"),
-        F.max("inst").alias("installment_orders"), F.max("promo").alias("promo_orders"),
-        F.min("pay_key").alias("_key"),
+    return rows.groupBy("order_id").agg(
+        F.sum("price").cast("decimal(28,2)").alias("price_sum"),
+        F.sum("delivery_cost").cast("decimal(28,2)").alias("delivery_sum"),
+        F.sum("score").cast("bigint").alias("score_sum"),
+        F.count("score").alias("score_count"),
+        F.max("inst").alias("installment"), F.max("promo").alias("promo"),
+        F.min("pay_key").alias("payment_key"),
     )
-    return agg.select(
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine several partial rows per order (from ``order_partials``) into one."""
+    return partials.groupBy("order_id").agg(
+        F.sum("price_sum").cast("decimal(28,2)").alias("price_sum"),
+        F.sum("delivery_sum").cast("decimal(28,2)").alias("delivery_sum"),
+        F.sum("score_sum").cast("bigint").alias("score_sum"),
+        F.sum("score_count").cast("bigint").alias("score_count"),
+        F.max("installment").alias("installment"), F.max("promo").alias("promo"),
+        F.min("payment_key").alias("payment_key"),
+    )
+
+
+def finish_order_features(partials: DataFrame) -> DataFrame:
+    """Order-level features from one partial row per order."""
+    return partials.select(
         "order_id",
-        (F.col("_p") + F.col("_d")).cast(COST_TYPE).alias("order_cost"),
-        _rating(F.col("_s"), F.col("_n")).alias("order_rating"),
-        F.col("installment_orders").cast("int").alias("installment_orders"),
-        F.col("promo_orders").cast("int").alias("promo_orders"),
-        _transfer_first(F.col("_key")).cast("int").alias("transfer_first"),
+        (F.col("price_sum") + F.col("delivery_sum")).cast(COST_TYPE).alias("order_cost"),
+        _rating(F.col("score_sum"), F.col("score_count")).alias("order_rating"),
+        F.col("installment").cast("int").alias("installment_orders"),
+        F.col("promo").cast("int").alias("promo_orders"),
+        _transfer_first(F.col("payment_key")).cast("int").alias("transfer_first"),
     )
+
+
+def order_features(items: DataFrame | None = None, reviews: DataFrame | None = None,
+                   payments: DataFrame | None = None,
+                   config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per order found in any given child table, with the order-level features the
+    mart needs: ``order_cost``, ``order_rating``, ``installment_orders``, ``promo_orders``
+    (NULL when the order has no payment rows) and ``transfer_first``.
+    """
+    return finish_order_features(order_partials(items, reviews, payments, config))

@@ -339,3 +339,11 @@ UNION ALL SELECT 'order_count_segments', {_count_of(ORDER_COUNT_SEGMENTS_SQL)}
 UNION ALL SELECT 'top_repeat_customers', {_count_of(TOP_REPEAT_CUSTOMERS_SQL)}
 UNION ALL SELECT 'region_statistics', {_count_of(REGION_STATISTICS_SQL)}
 UNION ALL SELECT 'first_order_month_cohorts', {_count_of(FIRST_ORDER_MONTH_COHORTS_SQL)}"""
+
+REGION_ORDER_COUNTS_SQL = _with(BASE) + "\nSELECT region, order_count FROM region_counts"
+
+RUNNING_USER_ACTIVITY_SQL = _with(BASE) + f"""
+SELECT user_id, region, min(order_purchase_ts) AS first_order_ts,
+       max(order_purchase_ts) AS last_order_ts, count(*) AS total_orders,
+       count(*) FILTER (WHERE order_status = {CANCELED}) AS num_canceled_orders
+FROM elig GROUP BY user_id, region"""
