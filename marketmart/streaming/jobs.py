@@ -24,9 +24,9 @@ from marketmart.sources.tables import SCHEMAS, TABLE_FILES, conform
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``folder`` (optionally filtered by
-    ``glob``), with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Stream the Parquet files of ``table`` arriving in ``folder`` or its subfolders
+    (optionally filtered by file-name ``glob``), with the table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
