@@ -160,8 +160,7 @@ def features_from(scope: DataFrame, features: DataFrame,
 
 def user_features(tables: Tables, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """The customer feature mart over the scoped orders (top regions, delivered or canceled)."""
-    eligible = status_filtered_orders(tables.orders, tables.users, config)
-    return features_over(scoped_orders(eligible, config.top_n_regions), tables, config)
+    return features_over(scoped_orders(tables.orders, tables.users, config), tables, config)
 
 
 def all_region_user_features(tables: Tables, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:

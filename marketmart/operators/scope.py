@@ -39,39 +39,61 @@ def status_filtered_orders(orders: DataFrame, users: DataFrame,
 
 
 def region_order_counts(eligible: DataFrame) -> DataFrame:
-    """Orders per region group (NULL region is one group)."""
+    """Orders per region group of already attributed orders (NULL region is one group)."""
     return eligible.groupBy("region").agg(F.count(F.lit(1)).alias("order_count"))
 
 
+def eligible_region_counts(orders: DataFrame, users: DataFrame,
+                           config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Delivered or canceled orders per region group, counted per buyer record first.
+
+    Orders are reduced to one count per ``buyer_id`` map-side before they meet ``users``, so the
+    join moves one row per buyer instead of one per order, and a buyer record holding a large
+    share of all orders becomes a single row.  Orders of unknown or NULL buyers land in the NULL
+    region group.  ``buyer_id`` is unique in ``users``, so the join never multiplies counts.
+    """
+    per_buyer = (filter_order_status(orders, config.statuses)
+                 .groupBy("buyer_id").agg(F.count(F.lit(1)).alias("_orders")))
+    regions = users.select("buyer_id", "region")
+    return (per_buyer.join(regions, "buyer_id", "left")
+            .groupBy("region").agg(F.sum("_orders").cast("bigint").alias("order_count")))
+
+
 def _region_order():
     return [F.col("order_count").desc(), F.col("region").asc_nulls_last()]
 
 
-def eligible_orders_by_region(eligible: DataFrame) -> DataFrame:
-    """Every region ranked by eligible orders, ties by region (code point), NULL last.
+def rank_regions(counts: DataFrame) -> DataFrame:
+    """Every region ranked by its order count, ties by region (code point), NULL last.
 
     The window runs over the aggregated counts, one row per region, so the single partition
     it needs holds only a few dozen rows.
     """
     ranked = Window.orderBy(*_region_order())
-    return (region_order_counts(eligible)
-            .withColumn("region_rank", F.row_number().over(ranked))
+    return (counts.withColumn("region_rank", F.row_number().over(ranked))
             .select("region", "order_count", "region_rank"))
 
 
-def top_regions(eligible: DataFrame, n: int = DEFAULT_CONFIG.top_n_regions) -> DataFrame:
-    """The ``n`` regions with the most eligible orders; a NULL region competes like any other."""
-    return region_order_counts(eligible).orderBy(*_region_order()).limit(n)
+def top_regions(counts: DataFrame, n: int = DEFAULT_CONFIG.top_n_regions) -> DataFrame:
+    """The ``n`` regions with the largest counts; a NULL region competes like any other."""
+    return counts.orderBy(*_region_order()).limit(n)
 
 
-def scoped_orders(eligible: DataFrame, n: int = DEFAULT_CONFIG.top_n_regions) -> DataFrame:
-    """Eligible orders whose region is one of the top ``n`` non-NULL regions.
+def in_regions(eligible: DataFrame, top: DataFrame) -> DataFrame:
+    """Orders whose region is one of the non-NULL regions of ``top``.
 
     ``top`` has at most ``n`` rows, so broadcasting it is safe at any scale; the semi-join then
     runs locally in each task of the order scan.  A NULL region never matches.
     """
-    top = top_regions(eligible, n).select("region")
-    return eligible.join(F.broadcast(top), "region", "left_semi").select(*ORDER_USER_COLUMNS)
+    return eligible.join(F.broadcast(top.select("region")), "region", "left_semi").select(
+        *ORDER_USER_COLUMNS)
+
+
+def scoped_orders(orders: DataFrame, users: DataFrame,
+                  config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Delivered or canceled orders of the ``top_n_regions`` busiest regions: the mart's scope."""
+    top = top_regions(eligible_region_counts(orders, users, config), config.top_n_regions)
+    return in_regions(status_filtered_orders(orders, users, config), top)
 
 
 def restrict_to_scope(child: DataFrame, scoped: DataFrame) -> DataFrame:

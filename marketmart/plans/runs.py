@@ -26,8 +26,13 @@ def _eligible(spark: SparkSession, location: str, config: MartConfig = DEFAULT_C
 
 
 def _scoped(spark: SparkSession, location: str, config: MartConfig = DEFAULT_CONFIG):
-    t, eligible = _eligible(spark, location, config)
-    return t, scope.scoped_orders(eligible, config.top_n_regions)
+    t = load_tables(spark, location)
+    return t, scope.scoped_orders(t.orders, t.users, config)
+
+
+def _region_counts(spark: SparkSession, location: str):
+    t = load_tables(spark, location)
+    return scope.eligible_region_counts(t.orders, t.users)
 
 
 # --- Scope ----------------------------------------------------------------------------------
@@ -42,11 +47,11 @@ def run_status_filtered_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_top_regions(spark: SparkSession, location: str) -> DataFrame:
-    return scope.top_regions(_eligible(spark, location)[1], DEFAULT_CONFIG.top_n_regions)
+    return scope.top_regions(_region_counts(spark, location), DEFAULT_CONFIG.top_n_regions)
 
 
 def run_eligible_orders_by_region(spark: SparkSession, location: str) -> DataFrame:
-    return scope.eligible_orders_by_region(_eligible(spark, location)[1])
+    return scope.rank_regions(_region_counts(spark, location))
 
 
 def run_scoped_orders(spark: SparkSession, location: str) -> DataFrame:

@@ -109,9 +109,9 @@ def test_user_totals_merge_regions(marts):
 
 def test_standalone_operators_equal_fused_mart(spark):
     tables = make_tables(spark)
-    from marketmart.operators.scope import scoped_orders, status_filtered_orders
+    from marketmart.operators.scope import scoped_orders
 
-    scope = scoped_orders(status_filtered_orders(tables.orders, tables.users, ENGLISH))
+    scope = scoped_orders(tables.orders, tables.users, ENGLISH)
     mart = features.user_features(tables, ENGLISH)
     activity = features.user_activity(scope, tables.order_reviews, ENGLISH)
     spend = features.user_spend(scope, tables.order_items, tables.order_payments, ENGLISH)

@@ -22,7 +22,7 @@ def test_top_regions_counts_only_eligible_orders(spark):
     rows = [("A", 3), ("B", 2), ("C", 1), ("D", 1)]
     eligible = spark.createDataFrame(
         [(f"o{r}{i}", r) for r, n in rows for i in range(n)], "order_id string, region string")
-    top = scope.top_regions(eligible, 3).collect()
+    top = scope.top_regions(scope.region_order_counts(eligible), 3).collect()
     assert [(r.region, r.order_count) for r in top] == [("A", 3), ("B", 2), ("C", 1)]
 
 
@@ -30,8 +30,8 @@ def test_null_region_takes_a_top_slot(spark):
     extra = [("o18", "b9", "delivered", ts("2023-07-02 00:00:00")),
              ("o19", None, "delivered", ts("2023-07-03 00:00:00"))]
     tables = make_tables(spark, orders=ORDERS + extra)
-    eligible = scope.status_filtered_orders(tables.orders, tables.users, ENGLISH)
-    top = [r.region for r in scope.top_regions(eligible, 3).collect()]
+    counts = scope.eligible_region_counts(tables.orders, tables.users, ENGLISH)
+    top = [r.region for r in scope.top_regions(counts, 3).collect()]
     assert top == ["North", "South", None]
     mart = features.user_features(tables, ENGLISH)
     assert {r.region for r in mart.collect()} == {"North", "South"}
