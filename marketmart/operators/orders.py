@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,13 +104,15 @@ def ambiguous_first_payments(payments: DataFrame) -> DataFrame:
     """Orders whose first-place payments (lowest number, or all rows if every number is NULL)
     carry two or more distinct types, NULL counting as a type.
 
-    The window and the aggregation share one ``order_id`` partitioning, so the payments are
-    shuffled once.
+    The first position of each order is found by an aggregation (combined map-side), joined back
+    to the payments, and the rows at that position are counted by a second aggregation.  No step
+    gathers an order's rows in one task unreduced, so an order with a huge number of payments
+    stays cheap (AQE splits a skewed join partition).
     """
     seq = F.col("payment_sequential")
-    by_order = Window.partitionBy("order_id")
-    first = F.min(F.struct(seq.isNull().alias("n"), seq.alias("s"))).over(by_order)
-    at_first = (payments.withColumn("_first", first)
+    first = payments.groupBy("order_id").agg(
+        F.min(F.struct(seq.isNull().alias("n"), seq.alias("s"))).alias("_first"))
+    at_first = (payments.join(first, "order_id")
                 .where((seq.isNull() == F.col("_first.n")) & seq.eqNullSafe(F.col("_first.s"))))
     tied = at_first.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("tied_rows"),

@@ -215,7 +215,7 @@ def run_mart_and_reports(spark: SparkSession, location: str,
     for name, report in outputs.items():
         paths[name] = mart_path(spark, location, name)
         write_table(report, paths[name])
-    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+    counts = [(name, read_stored(spark, path).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 

@@ -1,7 +1,9 @@
 """Input tables and stored outputs."""
 
 from marketmart.sources.store import (
+    IncompleteOutputError,
     dataset_root,
+    is_complete,
     read_stored,
     storage_root,
     store_and_reload,
@@ -20,7 +22,7 @@ from marketmart.sources.tables import (
 )
 
 __all__ = [
-    "SCHEMAS", "TABLE_FILES", "TABLE_KEYS", "SchemaError", "Tables", "conform", "dataset_root",
-    "load_tables", "read_stored", "read_table", "storage_root", "store_and_reload", "tables_from",
-    "write_table",
+    "SCHEMAS", "TABLE_FILES", "TABLE_KEYS", "IncompleteOutputError", "SchemaError", "Tables",
+    "conform", "dataset_root", "is_complete", "load_tables", "read_stored", "read_table",
+    "storage_root", "store_and_reload", "tables_from", "write_table",
 ]

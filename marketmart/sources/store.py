@@ -3,8 +3,10 @@
 Outputs are Parquet folders under a storage root.  By default the root is the shared folder the
 cluster names in ``spark.checkpoint.dir``; a session without that setting gets a fresh private
 folder (useful on a laptop).  Writing replaces the previous contents of the folder in one Spark
-job, so rerunning after a failure leaves one complete copy, never two.  Reading back a written
-table also cuts the lineage of a long plan.
+job, so rerunning after a failure leaves one complete copy, never two.  Spark's commit protocol
+writes the ``_SUCCESS`` marker only when the whole job has committed, and reads insist on it, so
+a folder left behind by a failed write is never read as if it were complete.  Reading back a
+written table also cuts the lineage of a long plan.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -41,7 +44,24 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
+class IncompleteOutputError(RuntimeError):
+    """A stored output has no commit marker: its last write failed; rerun the job."""
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds a committed write (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def read_stored(spark: SparkSession, path: str, schema=None,
+                require_complete: bool = True) -> DataFrame:
+    """Read a stored output; refuse a folder whose last write did not commit."""
+    if require_complete and not is_complete(spark, path):
+        raise IncompleteOutputError(f"{path} has no committed output; rerun the job that writes it")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -176,3 +176,18 @@ def test_results_do_not_depend_on_partitioning(spark):
         ("orders", "users", "order_items", "order_payments", "order_reviews")})
     assert sorted(map(str, rows_of_spark(features.user_features(repartitioned, ENGLISH)))) == \
         sorted(map(str, mart))
+
+
+def test_uncommitted_output_is_not_read(spark):
+    import tempfile
+
+    from marketmart.sources import IncompleteOutputError, read_stored, store_and_reload
+
+    folder = tempfile.mkdtemp(prefix="store-test-")
+    stored = store_and_reload(spark.range(3), f"{folder}/t")
+    assert stored.count() == 3
+    # A folder with data files but no commit marker, as a failed write would leave it.
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{folder}/partial")
+    with pytest.raises(IncompleteOutputError):
+        read_stored(spark, f"{folder}/partial")
