@@ -347,3 +347,30 @@ SELECT user_id, region, min(order_purchase_ts) AS first_order_ts,
        max(order_purchase_ts) AS last_order_ts, count(*) AS total_orders,
        count(*) FILTER (WHERE order_status = {CANCELED}) AS num_canceled_orders
 FROM elig GROUP BY user_id, region"""
+
+REPEAT_PURCHASE_INTERVALS_SQL = _with(BASE) + f""",
+gaps AS (
+  SELECT user_id, region, order_purchase_ts,
+         datediff('microsecond',
+                  lag(order_purchase_ts) OVER (PARTITION BY user_id, region
+                                               ORDER BY order_purchase_ts),
+                  order_purchase_ts) AS gap_us
+  FROM scoped WHERE order_status = {DELIVERED} AND order_purchase_ts IS NOT NULL
+)
+SELECT user_id, region, count(*) AS delivered_orders,
+       min(order_purchase_ts) AS first_delivered_ts, max(order_purchase_ts) AS last_delivered_ts,
+       {_round2("sum(gap_us)", "count(gap_us) * 86400", 1000000)} AS mean_days_between
+FROM gaps GROUP BY user_id, region"""
+
+PAYMENT_TYPE_MIX_BY_REGION_SQL = _with(BASE) + """,
+per_type AS (
+  SELECT s.region, CAST(date_trunc('month', s.order_purchase_ts) AS DATE) AS order_month,
+         p.first_payment_type, count(*) AS orders
+  FROM scoped s JOIN first_pay p ON s.order_id = p.order_id
+  WHERE s.order_purchase_ts IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT region, order_month, first_payment_type, orders,
+       """ + _round2("orders * 100 * 100", "sum(orders) OVER (PARTITION BY region, order_month)") + """
+         AS share_pct
+FROM per_type"""

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.config import DEFAULT_CONFIG, MartConfig
-from marketmart.operators import approx, features, models, orders, profile, reports, scope
+from marketmart.operators import (
+    approx,
+    features,
+    habits,
+    models,
+    orders,
+    profile,
+    reports,
+    scope,
+)
 from marketmart.sources import dataset_root, load_tables, read_stored, write_table
 
 MART_TABLE = "product_user_features"
@@ -219,6 +228,17 @@ def run_mart_and_reports(spark: SparkSession, location: str,
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
+# --- Purchase habits -----------------------------------------------------------------------
+
+def run_repeat_purchase_intervals(spark: SparkSession, location: str) -> DataFrame:
+    return habits.repeat_purchase_intervals(_scoped(spark, location)[1])
+
+
+def run_payment_type_mix_by_region(spark: SparkSession, location: str) -> DataFrame:
+    t, scoped = _scoped(spark, location)
+    return habits.payment_type_mix_by_region(scoped, t.order_payments)
+
+
 # --- Profiles and checks --------------------------------------------------------------------
 
 def run_input_table_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -61,6 +61,10 @@ CASES = {
     "input_table_profile": (runs.run_input_table_profile, R.INPUT_TABLE_PROFILE_SQL, False),
     "source_checkpoints": (runs.run_source_checkpoints, R.SOURCE_CHECKPOINTS_SQL, False),
     "mart_and_reports_run": (runs.run_mart_and_reports, R.MART_AND_REPORTS_RUN_SQL, False),
+    "repeat_purchase_intervals": (runs.run_repeat_purchase_intervals,
+                                  R.REPEAT_PURCHASE_INTERVALS_SQL, False),
+    "payment_type_mix_by_region": (runs.run_payment_type_mix_by_region,
+                                   R.PAYMENT_TYPE_MIX_BY_REGION_SQL, False),
 }
 
 
