@@ -21,7 +21,8 @@ from marketmart.operators import (
     reports,
     scope,
 )
-from marketmart.sources import dataset_root, load_tables, read_stored, write_table
+from marketmart.sources import dataset_root, is_complete, load_tables, read_stored, write_table
+from marketmart.sources.tables import TABLE_FILES, table_path
 
 MART_TABLE = "product_user_features"
 ALL_REGION_TABLE = "all_region_user_features"
@@ -129,15 +130,53 @@ def mart_path(spark: SparkSession, location: str, name: str = MART_TABLE) -> str
     return dataset_root(spark, location, name)
 
 
+def input_fingerprint(spark: SparkSession, location: str,
+                      config: MartConfig = DEFAULT_CONFIG) -> str:
+    """A digest of the source files (path, size, modification time) and the mart settings.
+
+    File metadata is reduced to one row on the executors: every task keeps one row per file it
+    reads, and the digest is a sum of per-file hashes, so no file list passes through the driver.
+    """
+    meta = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = [spark.read.parquet(table_path(location, t)).select(*meta).distinct()
+             for t in TABLE_FILES]
+    union = files[0]
+    for more in files[1:]:
+        union = union.unionByName(more)
+    digest = union.agg(F.count(F.lit(1)).alias("n"),
+                       F.sum(F.xxhash64(*union.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{config!r}|{digest.n}|{digest.h}"
+
+
 def build_and_store_mart(spark: SparkSession, location: str,
                          config: MartConfig = DEFAULT_CONFIG, path: str | None = None) -> DataFrame:
-    """Build the mart from the tables at ``location``, store it, and return the stored copy."""
+    """Build the mart from the tables at ``location``, store it, and return the stored copy.
+
+    The inputs' fingerprint is stored next to the mart after the mart has committed, so that
+    ``stored_mart`` can tell whether the stored copy is current.
+    """
+    fingerprint = input_fingerprint(spark, location, config)
     mart = features.user_features(load_tables(spark, location), config)
     path = path or mart_path(spark, location)
     write_table(mart, path)
+    write_table(spark.createDataFrame([(fingerprint,)], "fingerprint string"),
+                f"{path}_inputs")
     return read_stored(spark, path, mart.schema)
 
 
+def stored_mart(spark: SparkSession, location: str,
+                config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The stored mart of ``location`` if it is committed and was built from the current inputs
+    with the same settings; otherwise build and store it first."""
+    path = mart_path(spark, location)
+    manifest = f"{path}_inputs"
+    if is_complete(spark, path) and is_complete(spark, manifest):
+        stored = read_stored(spark, manifest).first()
+        if stored is not None and stored.fingerprint == input_fingerprint(spark, location, config):
+            return read_stored(spark, path, features.MART_SCHEMA)
+    return build_and_store_mart(spark, location, config)
+
+
 def run_user_features_mart(spark: SparkSession, location: str) -> DataFrame:
     return build_and_store_mart(spark, location)
 
@@ -156,32 +195,32 @@ def run_all_region_user_features(spark: SparkSession, location: str) -> DataFram
 # --- Reports on the stored mart -------------------------------------------------------------
 
 def run_user_totals(spark: SparkSession, location: str) -> DataFrame:
-    return reports.user_totals(build_and_store_mart(spark, location))
+    return reports.user_totals(stored_mart(spark, location))
 
 
 def run_user_segments(spark: SparkSession, location: str) -> DataFrame:
-    return reports.assign_segments(reports.user_totals(build_and_store_mart(spark, location)))
+    return reports.assign_segments(reports.user_totals(stored_mart(spark, location)))
 
 
 def run_order_count_segments(spark: SparkSession, location: str) -> DataFrame:
-    return reports.segment_summary(build_and_store_mart(spark, location))
+    return reports.segment_summary(stored_mart(spark, location))
 
 
 def run_order_count_segments_corrected(spark: SparkSession, location: str) -> DataFrame:
-    return reports.segment_summary_corrected(build_and_store_mart(spark, location))
+    return reports.segment_summary_corrected(stored_mart(spark, location))
 
 
 def run_top_repeat_customers(spark: SparkSession, location: str) -> DataFrame:
-    return reports.top_users(build_and_store_mart(spark, location))
+    return reports.top_users(stored_mart(spark, location))
 
 
 def run_top_repeat_customers_nulls_last(spark: SparkSession, location: str) -> DataFrame:
-    return reports.top_users(build_and_store_mart(spark, location),
+    return reports.top_users(stored_mart(spark, location),
                              DEFAULT_CONFIG.with_(nulls_first=False))
 
 
 def run_region_statistics(spark: SparkSession, location: str) -> DataFrame:
-    return reports.region_summary(build_and_store_mart(spark, location))
+    return reports.region_summary(stored_mart(spark, location))
 
 
 def run_region_statistics_all_regions(spark: SparkSession, location: str) -> DataFrame:
@@ -189,15 +228,15 @@ def run_region_statistics_all_regions(spark: SparkSession, location: str) -> Dat
 
 
 def run_first_order_month_cohorts(spark: SparkSession, location: str) -> DataFrame:
-    return reports.monthly_cohorts(build_and_store_mart(spark, location))
+    return reports.monthly_cohorts(stored_mart(spark, location))
 
 
 def run_first_order_month_cohorts_all_years(spark: SparkSession, location: str) -> DataFrame:
-    return reports.monthly_cohorts_all_years(build_and_store_mart(spark, location))
+    return reports.monthly_cohorts_all_years(stored_mart(spark, location))
 
 
 def run_multi_region_persons(spark: SparkSession, location: str) -> DataFrame:
-    return reports.multi_region_persons(build_and_store_mart(spark, location))
+    return reports.multi_region_persons(stored_mart(spark, location))
 
 
 def run_region_mean_delivered_order_cost(spark: SparkSession, location: str) -> DataFrame:
@@ -247,7 +286,7 @@ def run_input_table_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def run_source_checkpoints(spark: SparkSession, location: str) -> DataFrame:
     t, scoped = _scoped(spark, location)
-    mart = build_and_store_mart(spark, location)
+    mart = stored_mart(spark, location)
     return profile.source_checkpoints(t, scoped, mart)
 
 
@@ -269,8 +308,8 @@ def run_approx_order_cost_quantiles_by_region(spark: SparkSession, location: str
 # --- Models ---------------------------------------------------------------------------------
 
 def run_customer_clusters(spark: SparkSession, location: str) -> DataFrame:
-    return models.customer_clusters(build_and_store_mart(spark, location))
+    return models.customer_clusters(stored_mart(spark, location))
 
 
 def run_cancel_propensity(spark: SparkSession, location: str) -> DataFrame:
-    return models.cancel_propensity(build_and_store_mart(spark, location))
+    return models.cancel_propensity(stored_mart(spark, location))

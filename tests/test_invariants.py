@@ -67,3 +67,26 @@ def test_results_do_not_depend_on_session_time_zone(spark, built):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_reports_reuse_the_stored_mart_only_while_inputs_are_unchanged(spark, sf0001):
+    import tempfile
+
+    from marketmart.plans import runs
+    from marketmart.sources.tables import TABLE_FILES
+
+    source = tempfile.mkdtemp(prefix="source-test-")
+    for stem in TABLE_FILES.values():
+        spark.read.parquet(f"{sf0001}/{stem}.parquet").write.parquet(f"{source}/{stem}.parquet")
+    built = runs.run_user_features_mart(spark, source).count()
+    first = runs.input_fingerprint(spark, source)
+    assert runs.run_region_statistics(spark, source).agg(F.sum("sum_orders")).first()[0] == \
+        runs.stored_mart(spark, source).agg(F.sum("total_orders")).first()[0]
+    assert runs.input_fingerprint(spark, source) == first
+    # Replace the orders with only half of them: the fingerprint changes and the mart is rebuilt.
+    orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+    half = orders.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0)
+    half.write.mode("overwrite").parquet(f"{source}/shop_orders.parquet")
+    assert runs.input_fingerprint(spark, source) != first
+    rebuilt = runs.stored_mart(spark, source).count()
+    assert rebuilt < built
