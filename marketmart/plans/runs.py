@@ -134,17 +134,15 @@ def input_fingerprint(spark: SparkSession, location: str,
                       config: MartConfig = DEFAULT_CONFIG) -> str:
     """A digest of the source files (path, size, modification time) and the mart settings.
 
-    File metadata is reduced to one row on the executors: every task keeps one row per file it
-    reads, and the digest is a sum of per-file hashes, so no file list passes through the driver.
+    The files are listed through the ``binaryFile`` source without reading their contents, and
+    the digest is a sum of per-file hashes computed on the executors, so no file list passes
+    through the driver.
     """
-    meta = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
-    files = [spark.read.parquet(table_path(location, t)).select(*meta).distinct()
-             for t in TABLE_FILES]
-    union = files[0]
-    for more in files[1:]:
-        union = union.unionByName(more)
-    digest = union.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum(F.xxhash64(*union.columns).cast("decimal(38,0)")).alias("h")).first()
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(location, t) for t in TABLE_FILES])
+             .select("path", "length", "modificationTime"))
+    digest = files.agg(F.count(F.lit(1)).alias("n"),
+                       F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h")).first()
     return f"{config!r}|{digest.n}|{digest.h}"
 
 
