@@ -374,3 +374,41 @@ SELECT region, order_month, first_payment_type, orders,
        """ + _round2("orders * 100 * 100", "sum(orders) OVER (PARTITION BY region, order_month)") + """
          AS share_pct
 FROM per_type"""
+
+SELLER_CONCENTRATION_SQL = f"""
+WITH sold AS (
+  SELECT DISTINCT order_id, order_item_id, seller_id, price, delivery_cost
+  FROM order_items
+  WHERE order_id IN (SELECT order_id FROM shop_orders WHERE order_status = {DELIVERED})
+),
+per_seller AS (
+  SELECT seller_id, count(DISTINCT order_id) AS delivered_orders, count(*) AS items,
+         sum(price) AS goods_value, sum(delivery_cost) AS delivery_value
+  FROM sold GROUP BY seller_id
+)
+SELECT seller_id, delivered_orders, items, goods_value, delivery_value,
+       {_round2("items * 100 * 100", "sum(items) OVER ()")} AS item_share_pct,
+       {_round2(_cents("goods_value") + " * 100 * 100", _cents("sum(goods_value) OVER ()"))}
+         AS goods_share_pct
+FROM per_seller"""
+
+REVIEW_RESPONSE_TIMES_SQL = f"""
+WITH r AS (
+  SELECT b.region, v.review_creation_date AS asked, v.review_answer_timestamp AS answered_at,
+         datediff('microsecond', v.review_creation_date, v.review_answer_timestamp) AS us
+  FROM order_reviews v
+  LEFT JOIN shop_orders o ON v.order_id = o.order_id
+  LEFT JOIN buyers b ON o.buyer_id = b.buyer_id
+)
+SELECT region, count(*) AS reviews,
+       count(*) FILTER (WHERE answered_at IS NULL) AS unanswered,
+       count(*) FILTER (WHERE answered_at < asked) AS answered_before_request,
+       count(*) FILTER (WHERE answered_at >= asked) AS answered,
+       {_round2("sum(us) FILTER (WHERE answered_at >= asked)",
+                "count(*) FILTER (WHERE answered_at >= asked) * 3600", 1000000)}
+         AS mean_response_hours,
+       {_round2("max(us) FILTER (WHERE answered_at >= asked)", "3600", 1000000)}
+         AS max_response_hours,
+       {_round2("count(*) FILTER (WHERE answered_at >= asked AND us <= 86400000000) * 100 * 100",
+                "count(*) FILTER (WHERE answered_at >= asked)")} AS answered_within_day_pct
+FROM r GROUP BY region"""

@@ -19,9 +19,18 @@ from marketmart.operators import (
     orders,
     profile,
     reports,
+    reviews,
     scope,
+    sellers,
+)
+from marketmart.sources import (
+    dataset_root,
+    is_complete,
+    load_tables,
+    read_stored,
+    store_and_reload,
+    write_table,
 )
-from marketmart.sources import dataset_root, is_complete, load_tables, read_stored, write_table
 from marketmart.sources.tables import TABLE_FILES, table_path
 
 MART_TABLE = "product_user_features"
@@ -276,6 +285,21 @@ def run_payment_type_mix_by_region(spark: SparkSession, location: str) -> DataFr
     return habits.payment_type_mix_by_region(scoped, t.order_payments)
 
 
+# --- Sellers and reviews -------------------------------------------------------------------
+
+def run_seller_concentration(spark: SparkSession, location: str) -> DataFrame:
+    """Per-seller delivered sales, stored under the session's storage root, with market shares."""
+    t = load_tables(spark, location)
+    sales = store_and_reload(sellers.seller_sales(t.orders, t.order_items),
+                             dataset_root(spark, location, "seller_sales"))
+    return sellers.seller_shares(sales)
+
+
+def run_review_response_times(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return reviews.review_response_times(t.order_reviews, t.orders, t.users)
+
+
 # --- Profiles and checks --------------------------------------------------------------------
 
 def run_input_table_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Stored outputs: where tables live, and how they are written and read back.
 
-Outputs are Parquet folders under a storage root.  By default the root is the shared folder the
-cluster names in ``spark.checkpoint.dir``; a session without that setting gets a fresh private
-folder (useful on a laptop).  Writing replaces the previous contents of the folder in one Spark
+Outputs are Parquet folders under a storage root: the shared folder the cluster names in
+``spark.checkpoint.dir``.  Only a local-mode session (a laptop or a test) without that setting
+gets a fresh private folder; on a cluster the setting is required, because a folder on the
+driver's disk is not visible to the executors.  Writing replaces the previous contents of the folder in one Spark
 job, so rerunning after a failure leaves one complete copy, never two.  Spark's commit protocol
 writes the ``_SUCCESS`` marker only when the whole job has committed, and reads insist on it, so
 a folder left behind by a failed write is never read as if it were complete.  Reading back a
@@ -22,11 +23,14 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared storage folder of the session, set to a new private folder if unset."""
+    """The shared storage folder of the session; in local mode a new private folder if unset."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_DIR_KEY, None
     )
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster; "
+                               "stored outputs are written there")
         root = tempfile.mkdtemp(prefix="marketmart-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")

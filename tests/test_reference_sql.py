@@ -65,6 +65,8 @@ CASES = {
                                   R.REPEAT_PURCHASE_INTERVALS_SQL, False),
     "payment_type_mix_by_region": (runs.run_payment_type_mix_by_region,
                                    R.PAYMENT_TYPE_MIX_BY_REGION_SQL, False),
+    "seller_concentration": (runs.run_seller_concentration, R.SELLER_CONCENTRATION_SQL, False),
+    "review_response_times": (runs.run_review_response_times, R.REVIEW_RESPONSE_TIMES_SQL, False),
 }
 
 
