@@ -7,6 +7,8 @@ copy, which also cuts the lineage between the mart and its reports.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,8 +258,9 @@ def run_mart_and_reports(spark: SparkSession, location: str,
     """Build and store the mart, compute the four reports from the stored copy, store each
     report, and return a manifest (output, row_count) of the five stored outputs.
 
-    Every output is written with replace semantics, so a rerun after a failure rewrites all five
-    completely.  Row counts are read from the stored outputs.
+    The four reports only read the stored mart, so they are submitted as concurrent Spark jobs
+    and share the executors.  Every output is written with replace semantics, so a rerun after a
+    failure rewrites all five completely.  Row counts are read from the stored outputs.
     """
     mart = build_and_store_mart(spark, location, config)
     outputs = {
@@ -267,10 +270,15 @@ def run_mart_and_reports(spark: SparkSession, location: str,
         "first_order_month_cohorts": reports.monthly_cohorts(mart, config),
     }
     paths = {MART_TABLE: mart_path(spark, location)}
-    for name, report in outputs.items():
-        paths[name] = mart_path(spark, location, name)
-        write_table(report, paths[name])
-    counts = [(name, read_stored(spark, path).count()) for name, path in paths.items()]
+    paths.update({name: mart_path(spark, location, name) for name in outputs})
+
+    def store_and_count(name: str) -> tuple[str, int]:
+        if name in outputs:
+            write_table(outputs[name], paths[name])
+        return name, read_stored(spark, paths[name]).count()
+
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        counts = list(pool.map(store_and_count, paths))
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 

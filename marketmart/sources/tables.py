@@ -131,9 +131,29 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{TABLE_FILES[table]}.parquet"
 
 
+# Parquet schema of each source path, per Spark application.  Inferring a schema runs a small
+# Spark job that reads a file footer; jobs over the same source folder in one session reuse the
+# first answer instead.
+_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
+def file_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema Spark infers for the Parquet data at ``path``, inferred once per session."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _FILE_SCHEMAS:
+        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FILE_SCHEMAS[key]
+
+
+def forget_file_schemas() -> None:
+    """Drop remembered schemas, for a session whose source folders were replaced in place."""
+    _FILE_SCHEMAS.clear()
+
+
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one logical table from ``location`` and conform it to its declared schema."""
-    return conform(spark.read.parquet(table_path(location, table)), table)
+    path = table_path(location, table)
+    return conform(spark.read.schema(file_schema(spark, path)).parquet(path), table)
 
 
 @dataclass(frozen=True)

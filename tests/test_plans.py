@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from marketmart.operators import features, reports
+from marketmart.operators import features, reports, reviews, sellers
 from marketmart.plans import runs
 from marketmart.sources import load_tables
 
@@ -59,3 +59,37 @@ def test_cohort_year_filter_reaches_the_scan(spark, sf001, capsys):
                                  runs.run_input_table_profile])
 def test_reports_stay_in_the_jvm(spark, sf001, job, capsys):
     assert not PYTHON_OR_CARTESIAN.search(plan_of(job(spark, sf001), capsys))
+
+
+def nodes_of(plan: str) -> dict[int, str]:
+    """Formatted-plan node details by node number."""
+    return {int(m.group(1)): m.group(2) for m in
+            re.finditer(r"^\((\d+)\) (.*?)(?=^\(\d+\) |^=====|\Z)", plan, re.M | re.S)}
+
+
+def test_seller_sales_combine_before_the_seller_shuffle(tables, capsys):
+    plan = plan_of(sellers.seller_sales(tables.orders, tables.order_items), capsys)
+    assert not PYTHON_OR_CARTESIAN.search(plan)
+    assert plan.count("order_items.parquet") == 1
+    nodes = nodes_of(plan)
+    shuffles = [n for n, text in nodes.items()
+                if text.startswith("Exchange") and "hashpartitioning(seller_id#" in text
+                and "order_id" not in text.split("Arguments:")[1]]
+    assert len(shuffles) == 1
+    # Its input is the map-side partial aggregate, not item rows.
+    below = nodes[shuffles[0] - 1]
+    assert below.startswith("HashAggregate") and "partial_count" in below
+
+
+def test_review_times_combine_per_buyer_before_the_buyers_join(tables, capsys):
+    plan = plan_of(reviews.review_response_times(tables.order_reviews, tables.orders,
+                                                 tables.users), capsys)
+    assert not PYTHON_OR_CARTESIAN.search(plan)
+    nodes = nodes_of(plan)
+    per_buyer = [n for n, text in nodes.items()
+                 if text.startswith("HashAggregate") and re.search(r"Keys \[1\]: \[buyer_id#", text)]
+    joins = [n for n, text in nodes.items() if "Join" in text.split("\n")[0]
+             and re.search(r"Left keys \[1\]: \[buyer_id#", text)]
+    assert per_buyer and joins
+    # Post-order numbering: the per-buyer aggregation finishes before the buyers join runs.
+    assert max(per_buyer) < min(joins)
