@@ -1,7 +1,7 @@
 """Business constants of the marketplace mart, gathered in one frozen configuration.
 
-The defaults reproduce the original analysis exactly, including its quirks (an order count of
-exactly 11 falls in no segment; rows without a mean order cost rank first).  Every operator takes
+The defaults keep the mart's established definitions exactly, including their quirks (an order
+count of exactly 11 falls in no segment; rows without a mean order cost rank first).  Every operator takes
 a ``MartConfig`` so that other literals, thresholds or presets can be passed without code changes.
 """
 

@@ -1,4 +1,4 @@
-"""Data-quality views of the inputs: per-table profile and the project's hand checks."""
+"""Data-quality views of the inputs: per-table profile and the checks made before the mart."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def _as_checks(one_row: DataFrame) -> DataFrame:
 
 def source_checkpoints(tables: Tables, scoped: DataFrame, mart: DataFrame,
                        config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The hand checks of the original analysis as (check, value) rows.
+    """The data checks made before trusting the mart, as (check, value) rows.
 
     Key uniqueness (rows against distinct ids), scope size, review coverage, zero-installment
     payments, out-of-range scores, orders without a known buyer and multi-region persons.
