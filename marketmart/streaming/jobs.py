@@ -7,18 +7,22 @@ depend on arrival order and late rows still count (no watermark: nothing is ever
 Output uses update mode through ``foreachBatch``: every micro-batch writes the keys it changed to
 its own folder ``updates/batch_id=N``.  A micro-batch replayed after a failure rewrites the same
 folder, so nothing is counted twice.  The current result is, per key, the row of the latest
-batch.  For large state, run the session with the RocksDB state store provider.
+batch.  Every ``compact_every`` batches the current result is stored as a snapshot, so reading
+it costs one snapshot plus the batches after it, not every batch ever written.  For large
+state, run the session with the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.config import DEFAULT_CONFIG, MartConfig
 from marketmart.operators import orders, scope
-from marketmart.sources import dataset_root, read_table
+from marketmart.sources import dataset_root, read_stored, read_table, write_table
 from marketmart.sources.tables import SCHEMAS, TABLE_FILES, conform
 
 
@@ -34,32 +38,72 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
     return conform(reader.parquet(folder), table)
 
 
+# Micro-batches between two snapshots of a streaming result.
+DEFAULT_COMPACT_EVERY = 20
+
+
 class UpsertLog:
-    """Changed rows per micro-batch, and the latest row per key across batches."""
+    """Changed rows per micro-batch, and the latest row per key across batches.
+
+    ``updates/batch_id=N`` holds the rows batch N changed.  ``snapshots/upto=N`` holds the latest
+    row per key after batch N; it counts only once ``snapshot_commits/upto=N`` exists, which is
+    written after the snapshot has committed, so a failed compaction is simply ignored.
+    """
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.last_batch: int | None = None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/updates/batch_id={batch_id}")
+        self.last_batch = batch_id
+
+    def snapshot_upto(self, spark: SparkSession) -> int | None:
+        """Last batch covered by a committed snapshot, or None."""
+        try:
+            commits = spark.read.parquet(f"{self.path}/snapshot_commits")
+        except AnalysisException:
+            return None
+        return commits.agg(F.max("upto")).first()[0]
 
     def latest(self, spark: SparkSession, schema) -> DataFrame:
+        columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+        upto = self.snapshot_upto(spark)
+        parts = []
+        if upto is not None:
+            snapshot = read_stored(spark, f"{self.path}/snapshots/upto={upto}")
+            parts.append(snapshot.select(*columns, F.lit(upto).cast("bigint").alias("batch_id")))
         try:
             updates = spark.read.parquet(f"{self.path}/updates")
+            if upto is not None:
+                updates = updates.where(F.col("batch_id") > upto)
+            parts.append(updates.select(*columns, F.col("batch_id").cast("bigint")))
         except AnalysisException:
+            pass
+        if not parts:
             return spark.createDataFrame([], schema)
+        rows = reduce(DataFrame.unionByName, parts)
         newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return (updates.withColumn("_newest", F.row_number().over(newest))
+        return (rows.withColumn("_newest", F.row_number().over(newest))
                 .where(F.col("_newest") == 1)
-                .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+                .select(*[f.name for f in schema.fields]))
+
+    def compact(self, spark: SparkSession, schema, upto: int) -> None:
+        """Store the latest row per key after batch ``upto`` as the snapshot later reads use."""
+        write_table(self.latest(spark, schema), f"{self.path}/snapshots/upto={upto}")
+        spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
+            f"{self.path}/snapshot_commits/upto={upto}")
 
 
-def run_until_caught_up(aggregated: DataFrame, keys: list[str], path: str) -> DataFrame:
+def run_until_caught_up(aggregated: DataFrame, keys: list[str], path: str,
+                        compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Process everything available now, checkpointing under ``path``; return the result.
 
-    A rerun resumes from the checkpoint: files already processed are not read again.
+    A rerun resumes from the checkpoint: files already processed are not read again.  Once
+    ``compact_every`` batches have run since the last snapshot, a new snapshot is stored.
     """
+    spark = aggregated.sparkSession
     log = UpsertLog(f"{path}/output", keys)
     query = (aggregated.writeStream.outputMode("update")
              .foreachBatch(log.write_batch)
@@ -67,7 +111,11 @@ def run_until_caught_up(aggregated: DataFrame, keys: list[str], path: str) -> Da
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return log.latest(aggregated.sparkSession, aggregated.schema)
+    if log.last_batch is not None:
+        upto = log.snapshot_upto(spark)
+        if log.last_batch - (-1 if upto is None else upto) >= compact_every:
+            log.compact(spark, aggregated.schema, log.last_batch)
+    return log.latest(spark, aggregated.schema)
 
 
 # --- Streaming operators (streaming DataFrame in, streaming aggregate out) --------------------

@@ -40,6 +40,29 @@ def test_late_earlier_payment_corrects_first_type(spark):
     assert run() == {"a": "promo", "b": "card"}
 
 
+def test_snapshots_keep_the_result_of_every_batch(spark):
+    # Made-up payment rows; a snapshot is stored after every run, and later rows still correct it.
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source, state = f"{work}/payments", f"{work}/state"
+
+    def run():
+        stream = jobs.streaming_first_payment_types(
+            jobs.read_stream(spark, source, "order_payments", max_files_per_trigger=1))
+        return {r.order_id: r.first_payment_type for r in
+                jobs.run_until_caught_up(stream, ["order_id"], state, compact_every=1).collect()}
+
+    _drop(spark, source, [("a", 2, "card", 1), ("b", 1, "transfer", 1)], PAYMENTS, "f1")
+    assert run() == {"a": "card", "b": "transfer"}
+    log = jobs.UpsertLog(f"{state}/output", ["order_id"])
+    first = log.snapshot_upto(spark)
+    assert first is not None
+    _drop(spark, source, [("a", 1, "transfer", 1)], PAYMENTS, "f2")
+    _drop(spark, source, [("c", None, "promo", 1)], PAYMENTS, "f3")
+    assert run() == {"a": "transfer", "b": "transfer", "c": "promo"}
+    assert log.snapshot_upto(spark) > first
+    assert run() == {"a": "transfer", "b": "transfer", "c": "promo"}
+
+
 def test_restart_does_not_double_count_costs(spark):
     # Made-up item rows, including an exact repeat that must count twice.
     work = tempfile.mkdtemp(prefix="stream-test-")
