@@ -1,12 +1,13 @@
-"""Purchase habits over the scope orders: how often people reorder, and how they pay first.
+"""Purchase habits over the scope orders: how often people reorder, how they pay first, and how
+long cohorts keep ordering.
 
-Both are aggregations with map-side partial steps; neither needs a window over a person's
-orders, so a buyer record with a very large share of all orders costs no more than any other.
+All are aggregations with map-side partial steps; none needs a window over a person's orders,
+so a buyer record with a very large share of all orders costs no more than any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.config import DEFAULT_CONFIG, MartConfig
@@ -53,3 +54,34 @@ def payment_type_mix_by_region(scope: DataFrame, payments: DataFrame) -> DataFra
     return (per_type.join(totals, ["region", "order_month"])
             .select("region", "order_month", "first_payment_type", "orders",
                     round_div(F.col("orders") * 100, F.col("_total")).alias("share_pct")))
+
+
+def _month_index(month: Column) -> Column:
+    return F.year(month) * 12 + F.month(month)
+
+
+def cohort_retention(scope: DataFrame) -> DataFrame:
+    """Per first-order month and months since it: the customers (person and region, the mart's
+    grain) of that cohort with an order in that month, the cohort's size, and their percent
+    share of it (2 decimals).  Orders without a purchase time or a person are left out.
+
+    Orders are first reduced to one row per customer and month (combined map-side, so a hot
+    buyer becomes at most one row per month); the first month comes from a window over those
+    rows, which holds at most one row per month of the span for each customer.
+    """
+    month = F.trunc(F.to_date("order_purchase_ts"), "month")
+    active = (scope.where(F.col("order_purchase_ts").isNotNull() & F.col("user_id").isNotNull())
+              .select(*KEYS, month.alias("active_month")).distinct())
+    customer = Window.partitionBy(*KEYS)
+    offsets = active.select(
+        F.min("active_month").over(customer).alias("cohort_month"),
+        (_month_index(F.col("active_month"))
+         - _month_index(F.min("active_month").over(customer))).alias("months_since_first"))
+    counts = offsets.groupBy("cohort_month", "months_since_first").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    sizes = counts.where(F.col("months_since_first") == 0).select(
+        "cohort_month", F.col("active_customers").alias("cohort_customers"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_first", "active_customers", "cohort_customers",
+        round_div(F.col("active_customers") * 100, F.col("cohort_customers"))
+        .alias("retention_pct"))

@@ -412,3 +412,23 @@ SELECT region, count(*) AS reviews,
        {_round2("count(*) FILTER (WHERE answered_at >= asked AND us <= 86400000000) * 100 * 100",
                 "count(*) FILTER (WHERE answered_at >= asked)")} AS answered_within_day_pct
 FROM r GROUP BY region"""
+
+COHORT_RETENTION_SQL = _with(BASE) + f""",
+act AS (
+  SELECT DISTINCT user_id, region, CAST(date_trunc('month', order_purchase_ts) AS DATE) AS m
+  FROM scoped WHERE order_purchase_ts IS NOT NULL AND user_id IS NOT NULL
+),
+firsts AS (SELECT user_id, region, min(m) AS cohort_month FROM act GROUP BY user_id, region),
+per_month AS (
+  SELECT f.cohort_month,
+         (year(a.m) - year(f.cohort_month)) * 12 + month(a.m) - month(f.cohort_month)
+           AS months_since_first,
+         count(*) AS active_customers
+  FROM act a JOIN firsts f ON a.user_id = f.user_id AND a.region = f.region
+  GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.months_since_first, a.active_customers,
+       c.active_customers AS cohort_customers,
+       {_round2("a.active_customers * 100 * 100", "c.active_customers")} AS retention_pct
+FROM per_month a JOIN per_month c
+  ON a.cohort_month = c.cohort_month AND c.months_since_first = 0"""

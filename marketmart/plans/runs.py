@@ -293,6 +293,10 @@ def run_payment_type_mix_by_region(spark: SparkSession, location: str) -> DataFr
     return habits.payment_type_mix_by_region(scoped, t.order_payments)
 
 
+def run_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    return habits.cohort_retention(_scoped(spark, location)[1])
+
+
 # --- Sellers and reviews -------------------------------------------------------------------
 
 def run_seller_concentration(spark: SparkSession, location: str) -> DataFrame:

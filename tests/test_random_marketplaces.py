@@ -18,7 +18,8 @@ import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from marketmart.operators import features, reference_sql as R, reports, reviews, sellers
+from marketmart.operators import features, habits, reports, reviews, scope, sellers
+from marketmart.operators import reference_sql as R
 from marketmart.sources import load_tables
 from tests.compare import diff, rows_of_duckdb, rows_of_spark, same_rows
 
@@ -114,6 +115,8 @@ def test_random_marketplace_matches_reference_sql(spark, drawn):
     check(reports.top_users(mart), R.TOP_REPEAT_CUSTOMERS_SQL, location, ordered=True)
     check(reports.region_summary(mart), R.REGION_STATISTICS_SQL, location)
     check(reports.monthly_cohorts(mart), R.FIRST_ORDER_MONTH_COHORTS_SQL, location, ordered=True)
+    check(habits.cohort_retention(scope.scoped_orders(tables.orders, tables.users)),
+          R.COHORT_RETENTION_SQL, location)
     check(sellers.seller_shares(sellers.seller_sales(tables.orders, tables.order_items)),
           R.SELLER_CONCENTRATION_SQL, location)
     check(reviews.review_response_times(tables.order_reviews, tables.orders, tables.users),
