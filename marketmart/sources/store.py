@@ -3,11 +3,11 @@
 Outputs are Parquet folders under a storage root: the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Only a local-mode session (a laptop or a test) without that setting
 gets a fresh private folder; on a cluster the setting is required, because a folder on the
-driver's disk is not visible to the executors.  Writing replaces the previous contents of the folder in one Spark
-job, so rerunning after a failure leaves one complete copy, never two.  Spark's commit protocol
-writes the ``_SUCCESS`` marker only when the whole job has committed, and reads insist on it, so
-a folder left behind by a failed write is never read as if it were complete.  Reading back a
-written table also cuts the lineage of a long plan.
+driver's disk is not visible to the executors.  Writing replaces the previous contents of the
+folder in one Spark job, so rerunning after a failure leaves one complete copy, never two.
+Spark's commit protocol writes the ``_SUCCESS`` marker only when the whole job has committed,
+and reads insist on it, so a folder left behind by a failed write is never read as if it were
+complete.  Reading back a written table also cuts the lineage of a long plan.
 """
 
 from __future__ import annotations
