@@ -56,7 +56,10 @@ def test_cohort_year_filter_reaches_the_scan(spark, sf001, capsys):
 @pytest.mark.parametrize("job", [runs.run_order_count_segments, runs.run_region_statistics,
                                  runs.run_first_order_month_cohorts,
                                  runs.run_approx_order_cost_quantiles_by_region,
-                                 runs.run_input_table_profile])
+                                 runs.run_input_table_profile, runs.run_cohort_retention,
+                                 runs.run_seller_concentration, runs.run_review_response_times,
+                                 runs.run_repeat_purchase_intervals,
+                                 runs.run_payment_type_mix_by_region])
 def test_reports_stay_in_the_jvm(spark, sf001, job, capsys):
     assert not PYTHON_OR_CARTESIAN.search(plan_of(job(spark, sf001), capsys))
 
@@ -93,3 +96,10 @@ def test_review_times_combine_per_buyer_before_the_buyers_join(tables, capsys):
     assert per_buyer and joins
     # Post-order numbering: the per-buyer aggregation finishes before the buyers join runs.
     assert max(per_buyer) < min(joins)
+
+
+def test_cohort_window_is_keyed_by_customer(spark, sf001, capsys):
+    plan = plan_of(runs.run_cohort_retention(spark, sf001), capsys)
+    # The first-month window partitions by customer; no window runs over a single partition.
+    windows = [text for text in nodes_of(plan).values() if text.startswith("Window")]
+    assert windows and all(re.search(r"\[user_id#\d+, region#\d+\]", w) for w in windows)
