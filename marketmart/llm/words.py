@@ -87,14 +87,19 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
+def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word, given its byte start and end."""
+    up, down = _powers.upto(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[_LOWER[raw]] * up[: len(raw)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of every text, and the first word of each text (one more entry)."""
     raw, offsets = text_bytes(texts)
     starts, ends, first = word_spans(raw, offsets)
-    up, down = _powers.upto(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[raw]] * up[: len(raw)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), first
+    return hash_words(raw, starts, ends), first
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
