@@ -138,12 +138,17 @@ class Passages:
         if not len(text) or not len(self.words):
             return
         start = first[text] + (np.arange(len(text)) - edge[text]) * BLOCK_WORDS
-        sums = np.zeros((len(text) + 1, self.latent.shape[1]))
-        np.cumsum(np.add.reduceat(self.latent[terms], start), axis=0, out=sums[1:])
+        padded, end = np.append(terms, [len(self.latent)] * BLOCK_WORDS), first[text + 1]
+        latent = np.vstack([self.latent, np.zeros_like(self.latent[:1])])
+        total = np.zeros((len(text), self.latent.shape[1]), dtype=np.float32)
+        for i in range(BLOCK_WORDS):
+            total += latent[np.where(start + i < end, padded[start + i], len(self.latent))]
+        sums = np.zeros((len(text) + 1, self.latent.shape[1]), dtype=np.float32)
+        np.cumsum(total, axis=0, out=sums[1:])
         block = np.arange(len(text))
         window = np.flatnonzero((block + WINDOW_BLOCKS <= edge[text + 1]) | (block == edge[text]))
         ends = np.minimum(window + WINDOW_BLOCKS, edge[text[window] + 1])
-        vectors = _unit(sums[ends] - sums[window]).astype(np.float32)
+        vectors = _unit(sums[ends] - sums[window])
         cosine = vectors @ self.vectors.T.astype(np.float32)
         row, passage = np.nonzero(cosine >= MIN_COSINE)
         for low in range(0, len(row), 1 << 16):
