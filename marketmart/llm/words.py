@@ -95,6 +95,14 @@ def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def run_hashes(raw: np.ndarray, widths: tuple[int, ...]) -> list[np.ndarray]:
+    """For each width, the hash of every run of so many bytes, as written, by its start."""
+    up, down = _powers.upto(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=sums[1:])
+    return [mix((sums[w:] - sums[:-w]) * down[: max(0, len(raw) + 1 - w)]) if len(raw) >= w else sums[:0] for w in widths]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of every text, and the first word of each text (one more entry)."""
     raw, offsets = text_bytes(texts)
