@@ -21,7 +21,7 @@ from marketmart.llm.tables import read_table, stored
 from marketmart.llm.words import mix, run_hashes, slices, text_bytes
 
 PICK_BYTES = 32
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 RUNS = "bucket int, keys binary, owners binary, starts binary, counts binary, bytes binary"
 SPANS = "key bigint, owner bigint, start bigint, stop bigint"
 

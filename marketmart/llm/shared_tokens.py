@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FLUSH_TOKENS = 4_000_000
+FLUSH_TOKENS = 1_000_000
 BLOCKS = "bucket int, back boolean, owners binary, totals binary, sizes binary, tokens binary, shared binary"
 SETS = "owner bigint, total int, tokens array<bigint>"
 
@@ -70,7 +70,7 @@ def _rows(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     for row in rows:
         held.append(row)
         size += len(row["tokens"] or b"") + len(row["owners"] or b"")
-        if size > 16 << 20:
+        if size > 4 << 20:
             yield pa.RecordBatch.from_pylist(held, schema=schema)
             held, size = [], 0
     yield pa.RecordBatch.from_pylist(held, schema=schema)
