@@ -25,7 +25,7 @@ from marketmart.llm.tables import read_table, stored
 from marketmart.llm.words import mix, shingle_sets, slices
 
 FREQUENT_TOKENS = 16_384
-POSTINGS = "rule int, token bigint, owner bigint, total int, shared int"
+POSTINGS = "rule int, token bigint, owner bigint, total int, shared int, left int, odd int"
 ORDERS = 2
 
 
@@ -42,6 +42,13 @@ def _shingles(width: int):
     return sets
 
 
+def _rarer_than_usual(owner: np.ndarray, weight: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many tokens of each set are less than half as frequent as its median token."""
+    ordered = weight[np.lexsort((weight, owner))]
+    median = ordered[np.cumsum(sizes) - (sizes + 1) // 2]
+    return np.bincount(owner[2 * weight < median[owner]], minlength=len(sizes))
+
+
 def _postings(frequent: np.ndarray, counts: np.ndarray, percent: int):
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,21 +58,28 @@ def _postings(frequent: np.ndarray, counts: np.ndarray, percent: int):
             at = np.minimum(np.searchsorted(frequent, tokens), max(0, len(frequent) - 1))
             weight = np.where(frequent[at] == tokens, counts[at], 0) if len(frequent) else np.zeros(len(tokens), int)
             rank = np.arange(len(tokens)) - np.repeat(np.cumsum(shared) - shared, shared)
+            odd = total - shared + _rarer_than_usual(owner, weight, shared)
             wanted = (prefix_length(total, percent) - (total - shared))[owner]
             for rule in range(ORDERS):
-                order = np.lexsort((mix(tokens.view(np.uint64), rule), weight, owner))[rank < wanted]
+                early = rank < wanted
+                order = np.lexsort((mix(tokens.view(np.uint64), rule), weight, owner))[early]
                 own = owner[order]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(order), rule, np.int32)), pa.array(tokens[order]),
-                     batch.column("owner").take(pa.array(own)), pa.array(total[own]), pa.array(shared[own])],
-                    names=["rule", "token", "owner", "total", "shared"])
+                     batch.column("owner").take(pa.array(own)), pa.array(total[own]), pa.array(shared[own]),
+                     pa.array((shared[own] - rank[early]).astype(np.int32)), pa.array(odd[own].astype(np.int32))],
+                    names=["rule", "token", "owner", "total", "shared", "left", "odd"])
 
     return post
 
 
-def _may_match(x: str, y: str, percent: int) -> Column:
-    """Whether two sets can be similar enough, given their sizes and how much others share of them."""
-    return (F.least(f"{x}.shared", f"{y}.shared") * (100 + percent)
+def _may_match(x: str, y: str, bound: str, percent: int) -> Column:
+    """Whether two sets can be similar enough if they have at most ``bound`` tokens in common.
+
+    ``shared`` counts the tokens that a set has in common with any other.  ``left`` counts those from the
+    posted token on: for the first token that both sets hold, no earlier one can add to their overlap.
+    """
+    return (F.least(f"{x}.{bound}", f"{y}.{bound}") * (100 + percent)
             >= (F.col(f"{x}.total") + F.col(f"{y}.total")) * percent)
 
 
@@ -85,12 +99,12 @@ def link_similar(sets: DataFrame, percent: int) -> DataFrame:
                 .orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).toArrow().sort_by("token"))
     postings = stored(sets.mapInArrow(_postings(frequent["token"].to_numpy(), frequent["count"].to_numpy(), percent),
                                       POSTINGS), "postings")
-    typical = F.min(F.struct((F.col("total") - F.col("shared")).alias("odd"), "owner", "total", "shared"))
+    typical = F.min(F.struct("odd", "owner", "total", "shared"))
     hubs = stored(postings.groupBy("rule", "token").agg(typical.alias("hub"), F.count("*").alias("n"))
                   .where("n > 1").select("rule", "token", "hub.owner", "hub.total", "hub.shared"), "hubs")
     group = ["rule", "token"]
     x, y, hub = postings.alias("x"), postings.alias("y"), hubs.alias("hub")
-    near_hub = (x.join(hub, group).where((F.col("x.owner") != F.col("hub.owner")) & _may_match("x", "hub", percent))
+    near_hub = (x.join(hub, group).where((F.col("x.owner") != F.col("hub.owner")) & _may_match("x", "hub", "shared", percent))
                 .select(F.col("x.owner").alias("a"), F.col("hub.owner").alias("b")).distinct())
     links = stored(_similar(near_hub, sets, percent), "hub-links")
     labels = components(links)
@@ -103,7 +117,7 @@ def link_similar(sets: DataFrame, percent: int) -> DataFrame:
     hub = stored(labelled(hubs), "labelled-hubs").alias("hub")
     outside = members.alias("x").join(hub, group).where(F.col("x.label") != F.col("hub.label")).select("x.*")
     x, y = outside.alias("x"), members.alias("y")
-    met = (x.join(y, group).where((F.col("x.label") != F.col("y.label")) & _may_match("x", "y", percent))
+    met = (x.join(y, group).where((F.col("x.label") != F.col("y.label")) & _may_match("x", "y", "left", percent))
            .select(F.least("x.owner", "y.owner").alias("a"), F.greatest("x.owner", "y.owner").alias("b"), "rule")
            .groupBy("a", "b").agg(F.bit_or(F.expr("1 << rule")).alias("rules"))
            .where(F.col("rules") == (1 << ORDERS) - 1).select("a", "b"))
