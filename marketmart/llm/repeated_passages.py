@@ -135,6 +135,17 @@ def _row(bucket: int, keys: np.ndarray, owners: np.ndarray, text: np.ndarray, st
             "starts": starts.astype(np.int64).tobytes(), "counts": counts.astype(np.int32).tobytes(), "bytes": content}
 
 
+def _string_hashes(content: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings that begin at each start and at the counts - 1 places after it, a slice at a time."""
+    part = np.cumsum(counts + length - 1) // SLICE_BYTES
+    out = []
+    for own in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(part)) + 1):
+        sizes = counts[own] + length - 1
+        piece = content[_ranges(starts[own], sizes)]
+        out.append(run_hashes(piece, (length,))[0][_ranges(np.cumsum(sizes) - sizes, counts[own])])
+    return np.concatenate(out)
+
+
 def _later_ones(length: int):
     """Spans of string starts that are not the first with their content."""
     def later(table: pa.Table) -> pa.Table:
@@ -152,7 +163,7 @@ def _later_ones(length: int):
             sizes = counts.astype(np.int64) + length - 1
             begin = (np.cumsum(sizes) - sizes)[order]
             keys, owners, starts, counts = keys[order], owners[order], starts[order], counts[order].astype(np.int64)
-            hashes = run_hashes(content, (length,))[0][_ranges(begin, counts)]
+            hashes = _string_hashes(content, begin, counts, length)
             again = np.flatnonzero(_repeats(hashes))
             run = np.searchsorted(np.cumsum(counts), again, side="right")
             at = starts[run] + again - (np.cumsum(counts) - counts)[run]
@@ -206,7 +217,7 @@ def remove_repeated(documents: DataFrame, key: str = "doc_id", text: str = "text
     texts count as empty.  Rows equal in key and text are one document and give equal results; texts
     that share a key are ordered by a hash.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = F.coalesce(text, F.lit(""))
     rows = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("key"),
                             F.xxhash64(whole).alias("owner"), whole.alias("text"))
