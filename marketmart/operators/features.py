@@ -66,9 +66,8 @@ def activity_aggregates(config: MartConfig) -> list[Column]:
 def activity_columns() -> dict[str, Column]:
     return {
         "lifetime": F.col("last_order_ts") - F.col("first_order_ts"),
-        "avg_order_rating": (F.col("_rating_sum")
-                             / F.nullif(F.col("num_orders_with_rating"), F.lit(0))
-                             ).cast("double"),
+        "avg_order_rating": F.col("_rating_sum").cast("double")
+        / F.nullif(F.col("num_orders_with_rating"), F.lit(0)).cast("double"),
         "canceled_orders_ratio": (F.col("num_canceled_orders") * 100).cast("double")
         / F.col("total_orders").cast("double"),
     }

@@ -26,7 +26,7 @@ def repeat_purchase_intervals(scope: DataFrame, config: MartConfig = DEFAULT_CON
     (last - first) / (n - 1): one aggregation instead of a sorted window per person.
     """
     delivered = scope.where((F.col("order_status") == config.delivered)
-                            & F.col("order_purchase_ts").isNotNull())
+                            & F.col("order_purchase_ts").isNotNull() & F.col("user_id").isNotNull())
     grouped = delivered.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.min("order_purchase_ts").alias("first_delivered_ts"),
@@ -85,3 +85,21 @@ def cohort_retention(scope: DataFrame) -> DataFrame:
         "cohort_month", "months_since_first", "active_customers", "cohort_customers",
         round_div(F.col("active_customers") * 100, F.col("cohort_customers"))
         .alias("retention_pct"))
+
+
+def delivery_charge_share_by_region(eligible: DataFrame, items: DataFrame,
+                                    config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per region and purchase month: delivered orders with a cost, their delivery charges and cost,
+    and the charges as a percent of the cost (2 decimals).  NULL regions and months are groups.
+    """
+    delivered = eligible.where(F.col("order_status") == config.delivered).select(
+        "order_id", "region", F.trunc(F.to_date("order_purchase_ts"), "month").alias("order_month"))
+    costs = items.groupBy("order_id").agg(F.sum("price").alias("goods"),
+                                          F.sum("delivery_cost").alias("delivery"))
+    totals = (delivered.join(costs.where("goods is not null and delivery is not null"), "order_id")
+              .groupBy("region", "order_month").agg(
+                  F.count(F.lit(1)).alias("delivered_orders"),
+                  F.sum("delivery").cast("decimal(28,2)").alias("delivery_charges"),
+                  F.sum(F.col("goods") + F.col("delivery")).cast("decimal(28,2)").alias("total_cost")))
+    cents = (F.col("total_cost") * 100).cast("decimal(20,0)")
+    return totals.withColumn("delivery_share", round_div(F.col("delivery_charges") * 10_000, cents))

@@ -356,6 +356,7 @@ gaps AS (
                                                ORDER BY order_purchase_ts),
                   order_purchase_ts) AS gap_us
   FROM scoped WHERE order_status = {DELIVERED} AND order_purchase_ts IS NOT NULL
+    AND user_id IS NOT NULL
 )
 SELECT user_id, region, count(*) AS delivered_orders,
        min(order_purchase_ts) AS first_delivered_ts, max(order_purchase_ts) AS last_delivered_ts,
@@ -432,3 +433,25 @@ SELECT a.cohort_month, a.months_since_first, a.active_customers,
        {_round2("a.active_customers * 100 * 100", "c.active_customers")} AS retention_pct
 FROM per_month a JOIN per_month c
   ON a.cohort_month = c.cohort_month AND c.months_since_first = 0"""
+
+REVIEW_SCORE_DISTRIBUTION_SQL = _with(BASE) + """
+SELECT e.region, count(*) AS reviews,
+       count(*) FILTER (r.review_score = 1) AS score_1, count(*) FILTER (r.review_score = 2) AS score_2,
+       count(*) FILTER (r.review_score = 3) AS score_3, count(*) FILTER (r.review_score = 4) AS score_4,
+       count(*) FILTER (r.review_score = 5) AS score_5,
+       count(*) FILTER (r.review_score < 1 OR r.review_score > 5) AS out_of_range,
+       count(*) FILTER (r.review_score IS NULL) AS no_score
+FROM repaired r JOIN elig e ON r.order_id = e.order_id GROUP BY e.region"""
+
+DELIVERY_CHARGE_SHARE_BY_REGION_SQL = _with(BASE) + f""",
+charges AS (SELECT order_id, sum(price) AS p, sum(delivery_cost) AS d FROM order_items GROUP BY 1),
+months AS (
+  SELECT e.region, CAST(date_trunc('month', e.order_purchase_ts) AS DATE) AS order_month,
+         count(*) AS delivered_orders, sum(c.d) AS d, sum(c.p + c.d) AS t
+  FROM elig e JOIN charges c ON e.order_id = c.order_id
+  WHERE e.order_status = {DELIVERED} AND c.p + c.d IS NOT NULL GROUP BY 1, 2
+)
+SELECT region, order_month, delivered_orders, CAST(d AS DECIMAL(28,2)) AS delivery_charges,
+       CAST(t AS DECIMAL(28,2)) AS total_cost,
+       {_round2("d * 10000", "t * 100", 1)} AS delivery_share
+FROM months"""

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.config import DEFAULT_CONFIG, MartConfig
 from marketmart.functions import interval_seconds, round_div
+from marketmart.operators.orders import repair_review_scores
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -66,3 +68,17 @@ def review_response_times(reviews: DataFrame, orders: DataFrame, users: DataFram
         round_div(F.col("_max_delay_s"), F.lit(SECONDS_PER_HOUR)).alias("max_response_hours"),
         round_div(F.col("_within_day") * 100, F.col("answered")).alias("answered_within_day_pct"),
     )
+
+
+def review_score_distribution(reviews: DataFrame, eligible: DataFrame,
+                              config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per region of the reviewed order: reviews by repaired score 1 to 5, those still outside that
+    range and those without a score.  Only reviews of ``eligible`` orders count.
+    """
+    score = F.col("review_score")
+    scored = repair_review_scores(reviews, config).select("order_id", "review_score")
+    return scored.join(eligible.select("order_id", "region"), "order_id").groupBy("region").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[F.count_if(score == n).alias(f"score_{n}") for n in range(1, 6)],
+        F.count_if(~score.between(1, 5)).alias("out_of_range"),
+        F.count_if(score.isNull()).alias("no_score"))

@@ -7,6 +7,8 @@ copy, which also cuts the lineage between the mart and its reports.
 
 from __future__ import annotations
 
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,7 @@ from marketmart.sources.tables import TABLE_FILES, table_path
 
 MART_TABLE = "product_user_features"
 ALL_REGION_TABLE = "all_region_user_features"
+VERSION_SCHEMA = "built_at bigint, fingerprint string, folder string"
 REPORT_TABLES = ("order_count_segments", "top_repeat_customers", "region_statistics",
                  "first_order_month_cohorts")
 
@@ -157,33 +160,35 @@ def input_fingerprint(spark: SparkSession, location: str,
     return f"{config!r}|{digest.n}|{digest.h}"
 
 
-def build_and_store_mart(spark: SparkSession, location: str,
-                         config: MartConfig = DEFAULT_CONFIG, path: str | None = None) -> DataFrame:
+def build_and_store_mart(spark: SparkSession, location: str, config: MartConfig = DEFAULT_CONFIG,
+                         name: str = MART_TABLE) -> DataFrame:
     """Build the mart from the tables at ``location``, store it, and return the stored copy.
 
-    The inputs' fingerprint is stored next to the mart after the mart has committed, so that
-    ``stored_mart`` can tell whether the stored copy is current.
+    Every build has a folder of its own.  Only when it has committed does a row with the folder and the
+    inputs' fingerprint join the list of versions, so earlier results stay readable and a
+    failed write leaves the previous mart in force.
     """
     fingerprint = input_fingerprint(spark, location, config)
-    mart = features.user_features(load_tables(spark, location), config)
-    path = path or mart_path(spark, location)
-    write_table(mart, path)
-    write_table(spark.createDataFrame([(fingerprint,)], "fingerprint string"),
-                f"{path}_inputs")
-    return read_stored(spark, path, mart.schema)
-
-
-def stored_mart(spark: SparkSession, location: str,
-                config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The stored mart of ``location`` if it is committed and was built from the current inputs
-    with the same settings; otherwise build and store it first."""
-    path = mart_path(spark, location)
-    manifest = f"{path}_inputs"
-    if is_complete(spark, path) and is_complete(spark, manifest):
-        stored = read_stored(spark, manifest).first()
-        if stored is not None and stored.fingerprint == input_fingerprint(spark, location, config):
-            return read_stored(spark, path, features.MART_SCHEMA)
-    return build_and_store_mart(spark, location, config)
+    build = features.all_region_user_features if name == ALL_REGION_TABLE else features.user_features
+    mart = build(load_tables(spark, location), config)
+    path = mart_path(spark, location, name)
+    folder = f"build-{uuid.uuid4().hex}"
+    write_table(mart, f"{path}/{folder}")
+    (spark.createDataFrame([(time.time_ns(), fingerprint, folder)], VERSION_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{path}/versions"))
+    return read_stored(spark, f"{path}/{folder}", mart.schema)
+
+
+def stored_mart(spark: SparkSession, location: str, config: MartConfig = DEFAULT_CONFIG,
+                name: str = MART_TABLE) -> DataFrame:
+    """The latest stored mart of ``location`` if it was built from the current inputs with the same
+    settings; otherwise build and store it first."""
+    path = mart_path(spark, location, name)
+    if is_complete(spark, f"{path}/versions"):
+        latest = read_stored(spark, f"{path}/versions").orderBy(F.desc("built_at")).first()
+        if latest is not None and latest.fingerprint == input_fingerprint(spark, location, config):
+            return read_stored(spark, f"{path}/{latest.folder}", features.MART_SCHEMA)
+    return build_and_store_mart(spark, location, config, name)
 
 
 def run_user_features_mart(spark: SparkSession, location: str) -> DataFrame:
@@ -195,10 +200,7 @@ def run_stored_mart_roundtrip(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_all_region_user_features(spark: SparkSession, location: str) -> DataFrame:
-    mart = features.all_region_user_features(load_tables(spark, location))
-    path = mart_path(spark, location, ALL_REGION_TABLE)
-    write_table(mart, path)
-    return read_stored(spark, path, mart.schema)
+    return build_and_store_mart(spark, location, name=ALL_REGION_TABLE)
 
 
 # --- Reports on the stored mart -------------------------------------------------------------
@@ -233,7 +235,7 @@ def run_region_statistics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_region_statistics_all_regions(spark: SparkSession, location: str) -> DataFrame:
-    return reports.region_summary(run_all_region_user_features(spark, location))
+    return reports.region_summary(stored_mart(spark, location, name=ALL_REGION_TABLE))
 
 
 def run_first_order_month_cohorts(spark: SparkSession, location: str) -> DataFrame:
@@ -269,16 +271,17 @@ def run_mart_and_reports(spark: SparkSession, location: str,
         "region_statistics": reports.region_summary(mart),
         "first_order_month_cohorts": reports.monthly_cohorts(mart, config),
     }
-    paths = {MART_TABLE: mart_path(spark, location)}
-    paths.update({name: mart_path(spark, location, name) for name in outputs})
 
     def store_and_count(name: str) -> tuple[str, int]:
-        if name in outputs:
-            write_table(outputs[name], paths[name])
-        return name, read_stored(spark, paths[name]).count()
-
-    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
-        counts = list(pool.map(store_and_count, paths))
+        if name == MART_TABLE:
+            return name, mart.count()
+        path = mart_path(spark, location, name)
+        write_table(outputs[name], path)
+        return name, read_stored(spark, path).count()
+
+    names = [MART_TABLE, *outputs]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        counts = list(pool.map(store_and_count, names))
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
@@ -301,17 +304,27 @@ def run_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
 
 def run_seller_concentration(spark: SparkSession, location: str) -> DataFrame:
     """Per-seller delivered sales, stored under the session's storage root, with market shares."""
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, complete=True)
     sales = store_and_reload(sellers.seller_sales(t.orders, t.order_items),
                              dataset_root(spark, location, "seller_sales"))
     return sellers.seller_shares(sales)
 
 
 def run_review_response_times(spark: SparkSession, location: str) -> DataFrame:
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, complete=True)
     return reviews.review_response_times(t.order_reviews, t.orders, t.users)
 
 
+def run_review_score_distribution(spark: SparkSession, location: str) -> DataFrame:
+    t, eligible = _eligible(spark, location)
+    return reviews.review_score_distribution(t.order_reviews, eligible)
+
+
+def run_delivery_charge_share_by_region(spark: SparkSession, location: str) -> DataFrame:
+    t, eligible = _eligible(spark, location)
+    return habits.delivery_charge_share_by_region(eligible, t.order_items)
+
+
 # --- Profiles and checks --------------------------------------------------------------------
 
 def run_input_table_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -16,8 +16,6 @@ from marketmart.sources.tables import (
     SchemaError,
     Tables,
     conform,
-    file_schema,
-    forget_file_schemas,
     load_tables,
     read_table,
     tables_from,
@@ -25,7 +23,7 @@ from marketmart.sources.tables import (
 
 __all__ = [
     "SCHEMAS", "TABLE_FILES", "TABLE_KEYS", "IncompleteOutputError", "SchemaError", "Tables",
-    "conform", "dataset_root", "file_schema", "forget_file_schemas", "is_complete", "load_tables",
+    "conform", "dataset_root", "is_complete", "load_tables",
     "read_stored", "read_table",
     "storage_root", "store_and_reload", "tables_from", "write_table",
 ]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.errors import AnalysisException
@@ -38,7 +39,9 @@ def storage_root(spark: SparkSession) -> str:
 
 def dataset_root(spark: SparkSession, source_location: str, *parts: str) -> str:
     """A folder for outputs derived from ``source_location``, distinct per source folder."""
-    tag = hashlib.sha1(os.path.abspath(source_location).encode()).hexdigest()[:12]
+    has_scheme = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source_location)
+    place = source_location.rstrip("/") if has_scheme else os.path.abspath(source_location)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     base = os.path.basename(os.path.normpath(source_location)) or "data"
     return "/".join([storage_root(spark), "marketmart", f"{base}-{tag}", *parts])
 

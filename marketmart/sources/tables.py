@@ -71,7 +71,7 @@ TABLE_KEYS = {
     "order_reviews": "review_id",
 }
 
-# Columns a table may lack; they are filled with NULL.  Review times affect no result.
+# Columns the mart does without; they are filled with NULL unless a job asks for complete tables.
 OPTIONAL_COLUMNS = {
     "order_reviews": {"review_creation_date", "review_answer_timestamp"},
     "order_items": {"order_item_id", "product_id", "seller_id"},
@@ -104,11 +104,11 @@ def _compatible(source: T.DataType, target: T.DataType) -> bool:
     return False
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, complete: bool = False) -> DataFrame:
     """Project ``df`` to the declared schema of ``table``, casting compatible types."""
     schema = SCHEMAS[table]
     present = {f.name: f.dataType for f in df.schema.fields}
-    optional = OPTIONAL_COLUMNS.get(table, set())
+    optional = set() if complete else OPTIONAL_COLUMNS.get(table, set())
     columns = []
     for field in schema.fields:
         if field.name not in present:
@@ -131,29 +131,12 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{TABLE_FILES[table]}.parquet"
 
 
-# Parquet schema of each source path, per Spark application.  Inferring a schema runs a small
-# Spark job that reads a file footer; jobs over the same source folder in one session reuse the
-# first answer instead.
-_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+def read_table(spark: SparkSession, location: str, table: str, complete: bool = False) -> DataFrame:
+    """Read one logical table from ``location`` and conform it to its declared schema.
 
-
-def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema Spark infers for the Parquet data at ``path``, inferred once per session."""
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _FILE_SCHEMAS:
-        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _FILE_SCHEMAS[key]
-
-
-def forget_file_schemas() -> None:
-    """Drop remembered schemas, for a session whose source folders were replaced in place."""
-    _FILE_SCHEMAS.clear()
-
-
-def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read one logical table from ``location`` and conform it to its declared schema."""
-    path = table_path(location, table)
-    return conform(spark.read.schema(file_schema(spark, path)).parquet(path), table)
+    With ``complete``, columns that only some jobs need are required too.
+    """
+    return conform(spark.read.parquet(table_path(location, table)), table, complete)
 
 
 @dataclass(frozen=True)
@@ -170,9 +153,9 @@ class Tables:
         return getattr(self, name)
 
 
-def load_tables(spark: SparkSession, location: str) -> Tables:
-    """Scan the five tables under ``location`` with validated schemas (lazy)."""
-    return Tables(**{name: read_table(spark, location, name) for name in SCHEMAS})
+def load_tables(spark: SparkSession, location: str, complete: bool = False) -> Tables:
+    """Scan the five tables under ``location`` with validated schemas (lazy); see read_table."""
+    return Tables(**{name: read_table(spark, location, name, complete) for name in SCHEMAS})
 
 
 def tables_from(orders, users, order_items, order_payments, order_reviews) -> Tables:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketmart.config import DEFAULT_CONFIG, MartConfig
 from marketmart.operators import orders, scope
 from marketmart.sources import dataset_root, read_stored, read_table, write_table
-from marketmart.sources.tables import SCHEMAS, TABLE_FILES, conform
+from marketmart.sources.tables import SCHEMAS, conform, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
@@ -154,7 +154,7 @@ def streaming_user_activity(orders_stream: DataFrame, users: DataFrame,
 # --- Jobs over a source folder ----------------------------------------------------------------
 
 def _source(spark: SparkSession, location: str, table: str) -> DataFrame:
-    return read_stream(spark, location, table, glob=f"{TABLE_FILES[table]}.parquet")
+    return read_stream(spark, table_path(location, table), table)
 
 
 def _state(spark: SparkSession, location: str, name: str) -> str:

@@ -67,6 +67,10 @@ CASES = {
                                    R.PAYMENT_TYPE_MIX_BY_REGION_SQL, False),
     "seller_concentration": (runs.run_seller_concentration, R.SELLER_CONCENTRATION_SQL, False),
     "review_response_times": (runs.run_review_response_times, R.REVIEW_RESPONSE_TIMES_SQL, False),
+    "review_score_distribution": (runs.run_review_score_distribution,
+                                  R.REVIEW_SCORE_DISTRIBUTION_SQL, False),
+    "delivery_charge_share_by_region": (runs.run_delivery_charge_share_by_region,
+                                        R.DELIVERY_CHARGE_SHARE_BY_REGION_SQL, False),
     "cohort_retention": (runs.run_cohort_retention, R.COHORT_RETENTION_SQL, False),
 }
 
