@@ -13,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 
+# Arrow's own pool keeps what is freed, and that adds up over the Python workers of a machine.
+pa.set_memory_pool(pa.system_memory_pool())
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, dtype=bool)
