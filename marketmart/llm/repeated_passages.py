@@ -57,7 +57,8 @@ class Picks:
         string = _ranges(self.offsets[:-1], inside)
         at = (least[string] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else np.zeros(0, np.int64)
-        self.hashes = grams[at[first]]
+        # The picks have the smallest hashes of their strings; mixed again, they spread evenly over the buckets.
+        self.hashes = mix(grams[at[first]], 1)
         self.text = np.searchsorted(self.offsets, string[first], side="right") - 1
         self.starts, self.counts = string[first], np.diff(np.append(first, len(at)))
 
