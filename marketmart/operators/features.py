@@ -149,8 +149,12 @@ def features_from(scope: DataFrame, features: DataFrame,
     columns are NULL, as a key-matched join of separate aggregates would leave them.
     """
     wide = _wide_orders(scope, features)
-    grouped = wide.groupBy(*KEYS).agg(*activity_aggregates(config), *spend_aggregates(config),
-                                      *flag_aggregates(config))
+    return finish_features(wide.groupBy(*KEYS).agg(
+        *activity_aggregates(config), *spend_aggregates(config), *flag_aggregates(config)))
+
+
+def finish_features(grouped: DataFrame) -> DataFrame:
+    """The 17 mart columns from one row of aggregates per (user_id, region)."""
     finished = grouped.withColumns({**activity_columns(), **spend_columns()})
     keyed = F.col("user_id").isNotNull() & F.col("region").isNotNull()
     masked = {c: F.when(keyed, F.col(c)) for c in MASKED_COLUMNS}

@@ -1,105 +1,172 @@
 """Incremental refresh of the stored all-region feature mart as batches of new rows arrive.
 
-Each batch is applied in four steps, all Spark jobs over stored data:
-
-1. Its buyers, its delivered/canceled orders (with buyer person and region attached) and the
-   per-order partial aggregates of its items, reviews and payments are written to their own
-   ``batch=N`` folders.  Buyers arrive before or with their orders; child rows may arrive later
-   than their order, or before it.
-2. The (user_id, region) groups touched by the batch are found: groups of the batch's orders and
-   of earlier orders that received new child rows.
-3. Only those groups are recomputed, from all stored orders of the groups and the merged partials
-   of those orders (sums, maxima and minima merge exactly across batches).
-4. The new mart is the previous one without the touched groups plus the recomputed rows; it is
-   written to ``mart/batch=N`` and then batch N is recorded in ``commits``.
-
-A stop anywhere before the commit leaves the previous mart current; rerunning the batch rewrites
-its folders (replace semantics), so rows are neither lost nor counted twice.  A batch already
-committed is skipped.
+The store keeps buyers, orders and per-order partial aggregates in hash buckets, and for every
+(user_id, region) the sums and counts that its mart row is made of.  A batch changes the features of
+its own orders and of earlier orders that receive late rows.  What these orders added to their
+customers before is taken off, what they add now is put on, and only the buckets of those customers
+are written again.  History is read only in the buckets that hold an order or buyer of the batch.
+
+Batch N writes folders named ``batch=N`` and is recorded in ``commits`` last.  A stop before that
+leaves the previous mart current, and rerunning the batch replaces its folders, so rows are neither
+lost nor counted twice.  A batch already committed is skipped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.config import DEFAULT_CONFIG, MartConfig
-from marketmart.operators.features import KEYS, MART_SCHEMA, features_from
-from marketmart.operators.orders import finish_order_features, merge_partials, order_partials
-from marketmart.operators.scope import ORDER_USER_COLUMNS, status_filtered_orders
+from marketmart.operators.features import KEYS, RATING_TYPE, finish_features
+from marketmart.operators.orders import COST_TYPE, finish_order_features, merge_partials, order_partials
+from marketmart.operators.scope import status_filtered_orders
 from marketmart.sources.tables import Tables
 
-
-def _null_safe_keys(left: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on (user_id, region), NULL matching NULL."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in KEYS])
-    condition = [left[c].eqNullSafe(k[f"_k_{c}"]) for c in KEYS]
-    return left.join(k, condition, how)
+PLACE = ", batch int, bucket int"
+BUYERS = "buyer_id string, user_id string, region string"
+ORDERS = "order_id string, order_status string, order_purchase_ts timestamp_ntz, user_id string, region string"
+PARTIALS = ("order_id string, price_sum decimal(28,2), delivery_sum decimal(28,2), score_sum bigint, "
+            "score_count bigint, installment int, promo int, payment_key bigint")
+SUMS = {"orders": "bigint", "canceled": "bigint", "ratings": "bigint", "rating_sum": "decimal(38,12)",
+        "costs": "bigint", "cost_sum": "decimal(38,2)", "paid": "bigint", "installment": "bigint", "promo": "bigint",
+        "transfer": "bigint"}
+CUSTOMERS = ("user_id string, region string, first_order_ts timestamp_ntz, last_order_ts timestamp_ntz, "
+             + ", ".join(f"{name} {kind}" for name, kind in SUMS.items()))
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEYS).agg(
+        F.min("first_order_ts").alias("first_order_ts"), F.max("last_order_ts").alias("last_order_ts"),
+        *[F.sum(name).cast(kind).alias(name) for name, kind in SUMS.items()])
+
+
+def _contributions(orders: DataFrame, partials: DataFrame, config: MartConfig, sign: int) -> DataFrame:
+    """What every order adds to its customer's sums, or takes off with a ``sign`` of -1."""
+    features = finish_order_features(merge_partials(partials))
+    cost = F.when(F.col("order_status") == config.delivered, F.col("order_cost"))
+    values = {
+        "orders": F.lit(1), "canceled": (F.col("order_status") == config.canceled).cast("int"),
+        "ratings": F.col("order_rating").isNotNull().cast("int"),
+        "rating_sum": F.coalesce(F.col("order_rating").cast(RATING_TYPE), F.lit(0)),
+        "costs": cost.isNotNull().cast("int"), "cost_sum": F.coalesce(cost.cast(COST_TYPE), F.lit(0)),
+        "paid": F.col("installment_orders").isNotNull().cast("int"),
+        "installment": F.coalesce("installment_orders", F.lit(0)), "promo": F.coalesce("promo_orders", F.lit(0)),
+        "transfer": F.coalesce("transfer_first", F.lit(0))}
+    return orders.join(features, "order_id", "left").select(
+        *KEYS, F.col("order_purchase_ts").alias("first_order_ts"), F.col("order_purchase_ts").alias("last_order_ts"),
+        *[(value * sign).cast(SUMS[name]).alias(name) for name, value in values.items()])
+
+
+def _mart_rows(customers: DataFrame) -> DataFrame:
+    def known(value: str, count: str) -> Column:
+        return F.when(F.col(count) > 0, F.col(value))
+
+    return finish_features(customers.select(
+        *KEYS, "first_order_ts", "last_order_ts", F.col("orders").alias("total_orders"),
+        known("rating_sum", "ratings").alias("_rating_sum"), F.col("ratings").alias("num_orders_with_rating"),
+        F.col("canceled").alias("num_canceled_orders"), known("cost_sum", "costs").alias("_cost_sum"),
+        F.col("costs").alias("_cost_n"), known("installment", "paid").alias("num_installment_orders"),
+        known("promo", "paid").alias("num_orders_with_promo"),
+        (F.col("transfer") > 0).cast("int").alias("used_money_transfer"),
+        F.when(F.col("paid") > 0, (F.col("installment") > 0).cast("int")).alias("used_installments"),
+        (F.col("canceled") > 0).cast("int").alias("used_cancel")))
 
 
 class MartRefresher:
-    """The all-region mart stored under ``store``, kept current batch by batch."""
+    """The all-region mart stored under ``store``, kept current batch by batch.
+
+    ``buckets`` is fixed for the life of a store.  Choose it so that a bucket of orders fills a file or
+    two; more buckets than a batch has orders keep the batch's cost well below that of the history.
+    """
 
-    def __init__(self, spark: SparkSession, store: str, config: MartConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, store: str, config: MartConfig = DEFAULT_CONFIG, buckets: int = 64):
         self.spark = spark
         self.store = store.rstrip("/")
         self.config = config
+        self.buckets = buckets
 
-    def _path(self, name: str, batch: int | None = None) -> str:
-        base = f"{self.store}/{name}"
-        return base if batch is None else f"{base}/batch={batch}"
+    def _bucket(self, *keys: str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
 
-    def _read_upto(self, name: str, batch: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(name)).where(F.col("batch") <= batch).drop("batch")
+    def _write(self, rows: DataFrame, name: str, batch: int, *keys: str) -> list[int]:
+        """Store the batch's rows in their buckets; return the buckets used (at most ``buckets``)."""
+        path = f"{self.store}/{name}/batch={batch}"
+        (rows.withColumn("bucket", self._bucket(*keys)).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+        stored = self.spark.read.schema("bucket int").parquet(path)
+        return [r.bucket for r in stored.distinct().collect()]
 
-    def last_committed(self) -> int | None:
-        """Number of the last fully applied batch, or None."""
+    def _read(self, name: str, schema: str, where: Column) -> DataFrame:
+        rows = self.spark.read.schema(schema + PLACE).parquet(f"{self.store}/{name}")
+        return rows.where(where)
+
+    def _versions(self) -> dict[int, int]:
+        """The last committed batch that wrote each bucket of customers; -1 stands for any batch."""
         try:
-            commits = self.spark.read.parquet(self._path("commits"))
+            commits = self.spark.read.schema("bucket int, buckets int, batch int").parquet(f"{self.store}/commits")
         except AnalysisException:
-            return None
-        return commits.agg(F.max("batch")).first()[0]
+            return {}
+        rows = commits.groupBy("bucket").agg(F.max("batch").alias("batch"), F.max("buckets").alias("n")).collect()
+        if any(r.n != self.buckets for r in rows):
+            raise ValueError(f"{self.store} was started with {rows[0].n} buckets, not {self.buckets}")
+        return {r.bucket: r.batch for r in rows}
+
+    def last_committed(self) -> int | None:
+        """Number of the last fully applied batch, or None."""
+        return self._versions().get(-1)
+
+    def _customers(self, versions: dict[int, int]) -> DataFrame:
+        by_batch: dict[int, list[int]] = {}
+        for bucket, batch in versions.items():
+            if bucket >= 0:
+                by_batch.setdefault(batch, []).append(bucket)
+        if not by_batch:
+            return self.spark.createDataFrame([], CUSTOMERS)
+        wanted = reduce(Column.__or__, [(F.col("batch") == n) & F.col("bucket").isin(b) for n, b in by_batch.items()])
+        return self._read("customers", CUSTOMERS, wanted).drop("batch", "bucket")
 
     def current(self) -> DataFrame:
         """The stored mart after the last committed batch (empty before the first)."""
-        last = self.last_committed()
-        if last is None:
-            return self.spark.createDataFrame([], MART_SCHEMA)
-        return self.spark.read.schema(MART_SCHEMA).parquet(self._path("mart", last))
+        return _mart_rows(self._customers(self._versions()))
 
     def apply(self, batch: int, rows: Tables) -> bool:
-        """Apply one batch; returns False if it was already committed."""
-        last = self.last_committed()
+        """Apply one batch; returns False if it was already committed.
+
+        Buyers arrive before or with their orders; child rows may arrive before or after theirs.
+        """
+        versions = self._versions()
+        last = versions.get(-1)
         if last is not None and batch <= last:
             return False
         if last is not None and batch != last + 1:
             raise ValueError(f"batch {batch} follows batch {last}; batches must be consecutive")
-
-        rows.users.write.mode("overwrite").parquet(self._path("buyers", batch))
-        buyers = self._read_upto("buyers", batch)
-        eligible = status_filtered_orders(rows.orders, buyers, self.config)
-        eligible.write.mode("overwrite").parquet(self._path("orders", batch))
-        partials = order_partials(rows.order_items, rows.order_reviews, rows.order_payments,
-                                  self.config)
-        partials.write.mode("overwrite").parquet(self._path("partials", batch))
-
-        orders_all = self._read_upto("orders", batch).select(*ORDER_USER_COLUMNS)
-        partials_all = self._read_upto("partials", batch)
-        new_orders = self.spark.read.parquet(self._path("orders", batch)).select("order_id")
-        new_children = self.spark.read.parquet(self._path("partials", batch)).select("order_id")
-        touched_orders = new_orders.unionByName(new_children).distinct()
-        touched_keys = (orders_all.join(touched_orders, "order_id", "left_semi")
-                        .select(*KEYS).distinct())
-        affected = _null_safe_keys(orders_all, touched_keys, "left_semi")
-        features = finish_order_features(merge_partials(
-            partials_all.join(affected.select("order_id"), "order_id", "left_semi")))
-        recomputed = features_from(affected, features, self.config)
-
-        kept = _null_safe_keys(self.current(), touched_keys, "left_anti")
-        kept.unionByName(recomputed).write.mode("overwrite").parquet(self._path("mart", batch))
-        self.spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
-            self._path("commits", batch))
+        until, before = F.col("batch") <= batch, F.col("batch") < batch
+
+        self._write(rows.users.select("buyer_id", *KEYS), "buyers", batch, "buyer_id")
+        asked = [r.bucket for r in rows.orders.select(self._bucket("buyer_id").alias("bucket")).distinct().collect()]
+        buyers = self._read("buyers", BUYERS, until & F.col("bucket").isin(asked))
+        eligible = status_filtered_orders(rows.orders, buyers, self.config).drop("buyer_id")
+        touched = self._write(eligible, "orders", batch, "order_id")
+        partials = order_partials(rows.order_items, rows.order_reviews, rows.order_payments, self.config)
+        touched += self._write(partials, "partials", batch, "order_id")
+
+        here = F.col("bucket").isin(sorted(set(touched)))
+        late = self._read("partials", PARTIALS, F.col("batch") == batch).select("order_id")
+        earlier = self._read("orders", ORDERS, before & here).join(late, "order_id", "left_semi")
+        new = self._read("orders", ORDERS, F.col("batch") == batch)
+        change = _merged(
+            _contributions(earlier.unionByName(new), self._read("partials", PARTIALS, until & here), self.config, 1)
+            .unionByName(_contributions(earlier, self._read("partials", PARTIALS, before & here), self.config, -1)))
+        changed = self._write(change, "changes", batch, *KEYS)
+
+        kept = self._customers({b: n for b, n in versions.items() if b in changed})
+        added = self._read("changes", CUSTOMERS, F.col("batch") == batch).drop("batch", "bucket")
+        self._write(_merged(kept.unionByName(added)), "customers", batch, *KEYS)
+        self.spark.createDataFrame([(b, self.buckets) for b in [-1, *changed]], "bucket int, buckets int").coalesce(
+            1).write.mode("overwrite").parquet(f"{self.store}/commits/batch={batch}")
         return True
 
     def apply_all(self, batches) -> DataFrame:

@@ -132,18 +132,13 @@ def streaming_first_payment_types(payments: DataFrame) -> DataFrame:
     return orders.first_payment_types(payments)
 
 
-def streaming_region_order_counts(orders_stream: DataFrame, users: DataFrame,
-                                  config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Eligible orders per region; ``users`` is a static table joined to every micro-batch."""
-    eligible = scope.status_filtered_orders(orders_stream, users, config)
-    return scope.region_order_counts(eligible)
-
-
-def streaming_user_activity(orders_stream: DataFrame, users: DataFrame,
-                            config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Running first and last order, order count and cancellations per person and region."""
-    eligible = scope.status_filtered_orders(orders_stream, users, config)
-    return eligible.groupBy("user_id", "region").agg(
+def streaming_buyer_activity(orders_stream: DataFrame, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Running first and last order, order count and cancellations per buyer record.
+
+    Buyer records are not joined here: a streaming join cannot split the rows of a buyer with very
+    many orders, and it would read all buyers again in every micro-batch.
+    """
+    return scope.filter_order_status(orders_stream, config.statuses).groupBy("buyer_id").agg(
         F.min("order_purchase_ts").alias("first_order_ts"),
         F.max("order_purchase_ts").alias("last_order_ts"),
         F.count(F.lit(1)).alias("total_orders"),
@@ -151,6 +146,22 @@ def streaming_user_activity(orders_stream: DataFrame, users: DataFrame,
     )
 
 
+def region_order_counts(activity: DataFrame, users: DataFrame) -> DataFrame:
+    """Orders per region from the current ``streaming_buyer_activity``."""
+    return (activity.join(users.select("buyer_id", "region"), "buyer_id", "left")
+            .groupBy("region").agg(F.sum("total_orders").alias("order_count")))
+
+
+def user_activity(activity: DataFrame, users: DataFrame) -> DataFrame:
+    """The current ``streaming_buyer_activity`` per person and region."""
+    return activity.join(users, "buyer_id", "left").groupBy("user_id", "region").agg(
+        F.min("first_order_ts").alias("first_order_ts"),
+        F.max("last_order_ts").alias("last_order_ts"),
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("num_canceled_orders").alias("num_canceled_orders"),
+    )
+
+
 # --- Jobs over a source folder ----------------------------------------------------------------
 
 def _source(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -177,14 +188,33 @@ def run_streaming_first_payment_types(spark: SparkSession, location: str) -> Dat
                                _state(spark, location, "first_payment_types"))
 
 
+def _buyer_activity(spark: SparkSession, location: str, name: str) -> DataFrame:
+    stream = streaming_buyer_activity(_source(spark, location, "orders"))
+    return run_until_caught_up(stream, ["buyer_id"], _state(spark, location, name))
+
+
 def run_streaming_region_order_counts(spark: SparkSession, location: str) -> DataFrame:
-    users = read_table(spark, location, "users")
-    stream = streaming_region_order_counts(_source(spark, location, "orders"), users)
-    return run_until_caught_up(stream, ["region"], _state(spark, location, "region_order_counts"))
+    activity = _buyer_activity(spark, location, "region_counts_by_buyer")
+    return region_order_counts(activity, read_table(spark, location, "users"))
 
 
 def run_streaming_user_activity(spark: SparkSession, location: str) -> DataFrame:
-    users = read_table(spark, location, "users")
-    stream = streaming_user_activity(_source(spark, location, "orders"), users)
-    return run_until_caught_up(stream, ["user_id", "region"],
-                               _state(spark, location, "user_activity"))
+    activity = _buyer_activity(spark, location, "user_activity_by_buyer")
+    return user_activity(activity, read_table(spark, location, "users"))
+
+
+def run_streaming_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Delivered orders and their cost per purchase day, from the streams of orders and of items.
+
+    Each stream keeps its own state per order, so neither waits for the other and nothing is dropped;
+    the two current results meet when the revenue is read.
+    """
+    delivered = scope.filter_order_status(_source(spark, location, "orders"), [DEFAULT_CONFIG.delivered])
+    days = run_until_caught_up(
+        delivered.groupBy("order_id").agg(F.to_date(F.max("order_purchase_ts")).alias("order_date")),
+        ["order_id"], _state(spark, location, "revenue_orders"))
+    costs = run_until_caught_up(streaming_order_costs(_source(spark, location, "order_items")),
+                                ["order_id"], _state(spark, location, "revenue_costs"))
+    return (days.join(costs.where("order_cost is not null"), "order_id").groupBy("order_date")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.sum("order_cost").cast("decimal(28,2)").alias("revenue")))

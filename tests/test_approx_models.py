@@ -52,7 +52,10 @@ def test_clusters_cover_every_row(spark, sf001):
     mart = features.user_features(load_tables(spark, sf001))
     clusters = models.customer_clusters(mart, k=4)
     assert clusters.count() == mart.count()
-    assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= set(range(4))
+    assert {r.cluster for r in clusters.select("cluster").distinct().collect()} == set(range(4))
+    # Scaled features have a variance of 1, so this is what a single cluster would leave.
+    whole = len(models.CLUSTER_FEATURES) * clusters.count()
+    assert clusters.agg(F.sum(F.col("distance") ** 2)).first()[0] < 0.75 * whole
 
 
 def test_cancel_propensity_beats_chance_on_held_out_rows(spark, sf001):
