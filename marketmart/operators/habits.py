@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketmart.config import DEFAULT_CONFIG, MartConfig
 from marketmart.functions import interval_seconds, round_div
 from marketmart.operators.features import KEYS
-from marketmart.operators.orders import first_payment_types
+from marketmart.operators.orders import first_payment_types, order_payment_flags
 
 SECONDS_PER_DAY = 86_400
 
@@ -103,3 +103,21 @@ def delivery_charge_share_by_region(eligible: DataFrame, items: DataFrame,
                   F.sum(F.col("goods") + F.col("delivery")).cast("decimal(28,2)").alias("total_cost")))
     cents = (F.col("total_cost") * 100).cast("decimal(20,0)")
     return totals.withColumn("delivery_share", round_div(F.col("delivery_charges") * 10_000, cents))
+
+
+def promo_first_order_returns(eligible: DataFrame, payments: DataFrame,
+                              config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per month of first order, and whether that order used a promo code: customers, those who
+    ordered again later, and their percent share.  Several orders at a person's first moment all
+    count as first.
+    """
+    known = eligible.where(F.col("user_id").isNotNull() & F.col("order_purchase_ts").isNotNull())
+    promo = F.coalesce("promo_orders", F.lit(0))
+    people = (known.join(order_payment_flags(payments, config), "order_id", "left").groupBy("user_id")
+              .agg(F.min(F.struct("order_purchase_ts", (-promo).alias("no_promo"))).alias("first"),
+                   F.max("order_purchase_ts").alias("last_ts")))
+    returned = F.count_if(F.col("last_ts") > F.col("first.order_purchase_ts"))
+    return people.groupBy(F.trunc(F.to_date("first.order_purchase_ts"), "month").alias("first_month"),
+                          (-F.col("first.no_promo")).alias("first_order_promo")).agg(
+        F.count(F.lit(1)).alias("customers"), returned.alias("returned_customers"),
+        round_div(returned * 100, F.count(F.lit(1)), precision=5).alias("return_share"))

@@ -455,3 +455,31 @@ SELECT region, order_month, delivered_orders, CAST(d AS DECIMAL(28,2)) AS delive
        CAST(t AS DECIMAL(28,2)) AS total_cost,
        {_round2("d * 10000", "t * 100", 1)} AS delivery_share
 FROM months"""
+
+SELLER_SERVICE_QUALITY_SQL = _with(BASE) + f""",
+sold AS (SELECT DISTINCT i.seller_id, o.order_id, o.order_status
+         FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+         WHERE o.order_status IN ({DELIVERED}, {CANCELED}))
+SELECT s.seller_id, count(*) AS orders, count(*) FILTER (s.order_status = {CANCELED}) AS canceled_orders,
+       {_round2(f"count(*) FILTER (s.order_status = {CANCELED}) * 10000", "count(*)")} AS canceled_share,
+       count(r.order_rating) AS rated_orders, avg(r.order_rating) AS avg_order_rating
+FROM sold s LEFT JOIN ratings r ON s.order_id = r.order_id GROUP BY s.seller_id"""
+
+PROMO_FIRST_ORDER_RETURNS_SQL = _with(BASE) + f""",
+timed AS (SELECT * FROM elig WHERE user_id IS NOT NULL AND order_purchase_ts IS NOT NULL),
+spans AS (SELECT user_id, min(order_purchase_ts) AS a, max(order_purchase_ts) AS b FROM timed GROUP BY 1),
+people AS (
+  SELECT s.user_id, s.a, s.b, max(coalesce(p.promo_orders, 0)) AS promo
+  FROM spans s JOIN timed t ON s.user_id = t.user_id AND s.a = t.order_purchase_ts
+  LEFT JOIN pay_flags p ON t.order_id = p.order_id GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', a) AS DATE) AS first_month, promo AS first_order_promo, count(*) AS customers,
+       count(*) FILTER (b > a) AS returned_customers,
+       {_round2("count(*) FILTER (b > a) * 10000", "count(*)")} AS return_share
+FROM people GROUP BY 1, 2"""
+
+DAILY_REVENUE_SQL = _with(BASE) + f"""
+SELECT CAST(o.order_purchase_ts AS DATE) AS order_date, count(*) AS delivered_orders,
+       CAST(sum(c.order_cost) AS DECIMAL(28,2)) AS revenue
+FROM shop_orders o JOIN costs c ON o.order_id = c.order_id
+WHERE o.order_status = {DELIVERED} AND c.order_cost IS NOT NULL GROUP BY 1"""

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from marketmart.config import DEFAULT_CONFIG, MartConfig
 from marketmart.functions import round_div
+from marketmart.operators.orders import RATING_TYPE, order_ratings
+from marketmart.operators.scope import filter_order_status
 
 ITEM_COLUMNS = ["order_id", "order_item_id", "seller_id", "price", "delivery_cost"]
 
@@ -70,3 +72,20 @@ def seller_shares(sales: DataFrame) -> DataFrame:
         round_div(F.col("items") * 100, all_items).alias("item_share_pct"),
         round_div(goods_cents * 100, all_goods_cents).alias("goods_share_pct"),
     )
+
+
+def seller_service_quality(orders: DataFrame, items: DataFrame, reviews: DataFrame,
+                           config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per seller: delivered or canceled orders with its goods, the canceled ones and their percent
+    share, and the mean rating of the rated ones, each order weighing the same.
+    """
+    sold = items.select("order_id", "seller_id").distinct()
+    finished = filter_order_status(orders, config.statuses).select("order_id", "order_status")
+    rated = sold.join(finished, "order_id").join(order_ratings(reviews, config), "order_id", "left")
+    canceled = F.count_if(F.col("order_status") == config.canceled)
+    return rated.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"), canceled.alias("canceled_orders"),
+        round_div(canceled * 100, F.count(F.lit(1)), precision=5).alias("canceled_share"),
+        F.count("order_rating").alias("rated_orders"),
+        (F.sum(F.col("order_rating").cast(RATING_TYPE)).cast("double")
+         / F.nullif(F.count("order_rating"), F.lit(0))).alias("avg_order_rating"))

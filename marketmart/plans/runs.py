@@ -300,6 +300,11 @@ def run_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     return habits.cohort_retention(_scoped(spark, location)[1])
 
 
+def run_promo_first_order_returns(spark: SparkSession, location: str) -> DataFrame:
+    t, eligible = _eligible(spark, location)
+    return habits.promo_first_order_returns(eligible, t.order_payments)
+
+
 # --- Sellers and reviews -------------------------------------------------------------------
 
 def run_seller_concentration(spark: SparkSession, location: str) -> DataFrame:
@@ -310,6 +315,11 @@ def run_seller_concentration(spark: SparkSession, location: str) -> DataFrame:
     return sellers.seller_shares(sales)
 
 
+def run_seller_service_quality(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location, complete=True)
+    return sellers.seller_service_quality(t.orders, t.order_items, t.order_reviews)
+
+
 def run_review_response_times(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location, complete=True)
     return reviews.review_response_times(t.order_reviews, t.orders, t.users)

@@ -71,6 +71,9 @@ CASES = {
                                   R.REVIEW_SCORE_DISTRIBUTION_SQL, False),
     "delivery_charge_share_by_region": (runs.run_delivery_charge_share_by_region,
                                         R.DELIVERY_CHARGE_SHARE_BY_REGION_SQL, False),
+    "seller_service_quality": (runs.run_seller_service_quality, R.SELLER_SERVICE_QUALITY_SQL, False),
+    "promo_first_order_returns": (runs.run_promo_first_order_returns,
+                                  R.PROMO_FIRST_ORDER_RETURNS_SQL, False),
     "cohort_retention": (runs.run_cohort_retention, R.COHORT_RETENTION_SQL, False),
 }
 

@@ -93,3 +93,5 @@ def test_stream_jobs_equal_batch_results(spark, odd):
     assert same_rows(rows_of_spark(jobs.run_streaming_order_costs(spark, odd)),
                      rows_of_spark(orders.order_costs(
                          spark.read.parquet(f"{odd}/order_items.parquet"))))
+    assert same_rows(rows_of_spark(jobs.run_streaming_daily_revenue(spark, odd)),
+                     rows_of_duckdb(R.DAILY_REVENUE_SQL, odd))
