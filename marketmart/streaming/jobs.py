@@ -1,6 +1,6 @@
 """Structured Streaming jobs: order- and customer-level aggregates maintained as rows arrive.
 
-Each job applies the batch operator of the same name to a streaming DataFrame; Spark keeps the
+Each job aggregates a streaming DataFrame per order or buyer record; Spark keeps the
 per-key aggregation state in its state store and checkpoints progress, so the result does not
 depend on arrival order and late rows still count (no watermark: nothing is ever dropped).
 
