@@ -2,8 +2,9 @@
 
 Latent semantic vectors come from a randomised singular value decomposition of the TF-IDF matrix of all
 passages, computed where the passages are.  Document windows whose vector is close to a benchmark
-passage's are candidates.  A candidate counts if it has most of the passage's words in the same order,
-and most of its last words, which hold the answer.
+passage's are candidates.  Each passage is compared with windows of about its own length, because the words
+around a short one would hide it in a longer window.  A candidate counts if it has most of the passage's
+words in the same order, and most of its last words, which hold the answer.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from marketmart.llm.words import slices, word_hashes
 TERM_BITS = 12
 DIMENSIONS = 64
 PASSAGE_WORDS = 256
-BLOCK_WORDS, WINDOW_BLOCKS = 8, 4
-WINDOW_WORDS = BLOCK_WORDS * WINDOW_BLOCKS
+WINDOW_WORDS = np.array([8, 11, 16, 23, 32, 45, 64])
+WINDOW_STEPS = WINDOW_WORDS // 4
+PIECE_WORDS = 1 << 14
 ITEM_WORDS = 64
 MIN_WORDS = 8
 ITEM_BLOCK = 4096
-MIN_COSINE = 0.5
+MIN_COSINE = 0.4
 MIN_COMMON = 0.7
 PARTS = 256
 FOUND = "key bigint, item_id bigint, start_word bigint, cosine double, common_words int, passage_words int"
@@ -113,6 +115,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _running_sums(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... chosen rows; 128 runs of them advance together, which NumPy does faster than one."""
+    size = -(-len(rows) // 128)
+    sums = vectors[np.append(rows, np.zeros(128 * size - len(rows), np.int64)).reshape(128, size).T]
+    for i in range(1, size):
+        sums[i] += sums[i - 1]
+    sums[:, 1:] += np.cumsum(sums[-1], axis=0)[:-1]
+    return np.concatenate([np.zeros_like(vectors[:1]), sums.transpose(1, 0, 2).reshape(-1, vectors.shape[1])])
+
+
 class Passages:
     """Benchmark items cut into passages of at most ITEM_WORDS words, with their latent vectors."""
 
@@ -129,38 +141,29 @@ class Passages:
         self.holds = np.zeros((len(self.words), 1 << TERM_BITS), dtype=bool)
         for i, words in enumerate(self.words):
             self.holds[i, terms_of(words)] = True
-        self.sizes = np.array([len(x) for x in self.words])
+        self.sizes = np.array([len(x) for x in self.words], dtype=np.int64)
+        self.scales = np.abs(self.sizes[:, None] - WINDOW_WORDS).argmin(axis=1)
         self.vectors = _unit(np.array([latent[terms_of(x)].sum(axis=0) for x in self.words]).reshape(-1, latent.shape[1]))
 
     def near(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(text, start word, passage, cosine) of the windows that are close and have enough words in common."""
-        terms, words = terms_of(hashes), np.diff(first)
-        blocks = -(-words // BLOCK_WORDS)
-        text = np.repeat(np.arange(len(words)), blocks)
-        edge = np.concatenate([[0], np.cumsum(blocks)])
-        if not len(text) or not len(self.words):
-            return
-        start = first[text] + (np.arange(len(text)) - edge[text]) * BLOCK_WORDS
-        padded, end = np.append(terms, [len(self.latent)] * BLOCK_WORDS), first[text + 1]
-        latent = np.vstack([self.latent, np.zeros_like(self.latent[:1])])
-        total = np.zeros((len(text), self.latent.shape[1]), dtype=np.float32)
-        for i in range(BLOCK_WORDS):
-            total += latent[np.where(start + i < end, padded[start + i], len(self.latent))]
-        sums = np.zeros((len(text) + 1, self.latent.shape[1]), dtype=np.float32)
-        np.cumsum(total, axis=0, out=sums[1:])
-        block = np.arange(len(text))
-        window = np.flatnonzero((block + WINDOW_BLOCKS <= edge[text + 1]) | (block == edge[text]))
-        ends = np.minimum(window + WINDOW_BLOCKS, edge[text[window] + 1])
-        vectors = _unit(sums[ends] - sums[window])
-        cosine = vectors @ self.vectors.T.astype(np.float32)
-        row, passage = np.nonzero(cosine >= MIN_COSINE)
-        for low in range(0, len(row), 1 << 16):
-            r, p = row[low:low + (1 << 16)], passage[low:low + (1 << 16)]
-            at = start[window[r]][:, None] + np.arange(WINDOW_WORDS)
-            inside = at < first[text[window[r]] + 1][:, None]
-            hits = (self.holds[p[:, None], terms[np.minimum(at, len(terms) - 1)]] & inside).sum(axis=1)
-            for i in np.flatnonzero(hits >= 0.6 * np.minimum(self.sizes[p], 24)).tolist():
-                yield int(text[window[r[i]]]), int(start[window[r[i]]]), int(p[i]), float(cosine[r[i], p[i]])
+        terms, vectors = terms_of(hashes), self.vectors.astype(np.float32)
+        scales = [(scale, np.flatnonzero(self.scales == scale)) for scale in np.unique(self.scales).tolist()]
+        for low in range(0, len(terms), PIECE_WORDS):
+            word = np.arange(low, min(low + PIECE_WORDS, len(terms)))
+            text = np.searchsorted(first, word, side="right") - 1
+            sums = _running_sums(self.latent, terms[low:low + PIECE_WORDS + WINDOW_WORDS[-1]])
+            for scale, own in scales:
+                at = np.flatnonzero((word - first[text]) % WINDOW_STEPS[scale] == 0)
+                start, end = word[at], np.minimum(word[at] + WINDOW_WORDS[scale], first[text[at] + 1])
+                cosine = _unit(sums[end - low] - sums[start - low]) @ vectors[own].T
+                row, passage = np.nonzero(cosine >= MIN_COSINE)
+                for i in range(0, len(row), 1 << 14):
+                    r, p = row[i:i + (1 << 14)], own[passage[i:i + (1 << 14)]]
+                    inside = start[r][:, None] + np.arange(WINDOW_WORDS[scale])
+                    held = self.holds[p[:, None], terms[np.minimum(inside, len(terms) - 1)]] & (inside < end[r][:, None])
+                    for j in np.flatnonzero(held.sum(axis=1) >= 0.5 * self.sizes[p]).tolist():
+                        yield int(text[at[r[j]]]), int(start[r[j]]), int(p[j]), float(cosine[r[j], passage[i + j]])
 
 
 def _search(passages: Passages):
@@ -172,7 +175,8 @@ def _search(passages: Passages):
                 for text, start, passage, cosine in passages.near(hashes, first):
                     wanted = passages.words[passage].tolist()
                     low = max(int(first[text]), start - len(wanted))
-                    around = hashes[low:min(int(first[text + 1]), start + WINDOW_WORDS + len(wanted))].tolist()
+                    high = min(int(first[text + 1]), start + int(WINDOW_WORDS[passages.scales[passage]]) + len(wanted))
+                    around = hashes[low:high].tolist()
                     common = common_in_order(wanted, around)
                     answer = wanted[-max(3, len(wanted) // 4):]
                     if common >= MIN_COMMON * len(wanted) and common_in_order(answer, around) >= 0.5 * len(answer):

@@ -154,6 +154,18 @@ def test_benchmark_passages_are_found_when_reworded(spark):
     assert common_in_order([1, 2, 3, 4], [2, 9, 4, 3, 4]) == 3
 
 
+@pytest.mark.parametrize("length", [8, 12, 16, 24, 60])
+def test_benchmark_passages_of_any_length_are_found_in_long_documents(spark, length):
+    items = {i: words(1000 + i, length) for i in range(60)}
+    texts = []
+    for i, item in items.items():
+        copy = [w if i % 2 or j % 5 != 1 else "changed" for j, w in enumerate(item)]
+        texts.append((i, " ".join(words(2000 + i, 150 + i) + copy + words(3000 + i, 200))))
+    found = find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in items}
+
+
 def test_token_counts_come_from_the_cache_the_second_time(documents, tmp_path):
     import os
 
