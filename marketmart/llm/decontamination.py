@@ -75,8 +75,8 @@ def fit_latent(documents: DataFrame, text: str = "text") -> np.ndarray:
     """A matrix from terms to latent dimensions, each scaled to the same variance, from all passages.
 
     One pass gives both the term frequencies and the product of the passages' Gram matrix with random vectors, from
-    which the Nystroem formula gives the singular vectors.  Collections with few passages for the number of
-    dimensions have no stable ones; there, random vectors keep the TF-IDF cosines closely enough.
+    which the Nystroem formula gives the singular vectors.  Fewer passages than DIMENSIONS span fewer dimensions;
+    the others stay zero.
     """
     kind = "part int, sums binary"
     parts = (documents.select(F.col(text).alias("text")).mapInArrow(_sketch, kind)
@@ -86,8 +86,6 @@ def fit_latent(documents: DataFrame, text: str = "text") -> np.ndarray:
         return probe.astype(np.float32)
     sums = np.frombuffer(b"".join(parts["sums"].to_pylist())).reshape(size, DIMENSIONS + 2)
     weight = np.maximum(np.log((1 + sums[:, -1]) / (1 + sums[:, -2])), 1e-3)[:, None]
-    if sums[0, -1] < 16 * DIMENSIONS:
-        return (weight * probe).astype(np.float32)
     image, probe = weight * sums[:, :DIMENSIONS], probe / weight
     core = probe.T @ image
     core = (core + core.T) / 2
@@ -96,7 +94,8 @@ def fit_latent(documents: DataFrame, text: str = "text") -> np.ndarray:
     values, vectors = np.linalg.eigh(core)
     root = vectors / np.sqrt(np.maximum(values, 1e-6 * values.max()))
     left, singular, _ = np.linalg.svd(image @ root, full_matrices=False)
-    return (weight * left / np.maximum(singular, 0.02 * singular.max())).astype(np.float32)
+    spanned = singular > 1e-3 * singular.max()
+    return (weight * left * spanned / np.maximum(singular, 0.02 * singular.max())).astype(np.float32)
 
 
 def common_in_order(a: list[int], b: list[int]) -> int:

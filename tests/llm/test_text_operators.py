@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketmart.llm.decontamination import common_in_order, find_benchmark_passages
+from marketmart.llm.decontamination import common_in_order, find_benchmark_passages, fit_latent
 from marketmart.llm.jaccard_join import near_duplicates
 from marketmart.llm.packing import best_boundaries, pack
 from marketmart.llm.preferences import format_preferences
@@ -166,6 +166,11 @@ def test_benchmark_passages_of_any_length_are_found_in_long_documents(spark, len
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in items}
 
 
+def test_few_passages_span_few_latent_dimensions(spark):
+    texts = spark.createDataFrame([(i, " ".join(words(i, 200))) for i in range(3)], "doc_id long, text string")
+    assert np.any(fit_latent(texts), axis=0).sum() == 3
+
+
 def test_token_counts_come_from_the_cache_the_second_time(documents, tmp_path):
     import os
 
