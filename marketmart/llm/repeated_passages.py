@@ -226,7 +226,7 @@ def remove_repeated(documents: DataFrame, key: str = "doc_id", text: str = "text
     firsts = stored(rows.groupBy("owner").agg(F.min("key").alias("key")), "first-texts")
     wanted = stored(firsts.join(picks.select("owner", "tokens"), "owner"), "shared-picks")
     spans = (rows.join(wanted.hint("shuffle_hash"), ["key", "owner"]).select("key", "owner", "text", "tokens")
-             .mapInArrow(_post(length, buckets), RUNS).groupBy("bucket").applyInArrow(_later_ones(length), SPANS)
+             .dropDuplicates(["key", "owner"]).mapInArrow(_post(length, buckets), RUNS).groupBy("bucket").applyInArrow(_later_ones(length), SPANS)
              .groupBy("key", "owner").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     spans = stored(firsts.join(spans, ["key", "owner"], "left"), "repeated-spans")
     return (rows.join(spans.withColumn("first", F.lit(True)).hint("shuffle_hash"), ["key", "owner"], "left")

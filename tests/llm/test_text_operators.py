@@ -82,6 +82,13 @@ def test_repeated_strings_match_a_scan_in_order(documents, length):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in result} == expected
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text, other = " ".join(words(1, 60)), " ".join(words(2, 60))
+    rows = [(1, text), (1, text), (2, text), (None, other), (None, other)]
+    result = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, r.kept.decode()) for r in result) == [(0, other), (0, other), (1, text), (1, text), (2, "")]
+
+
 def test_shards_are_balanced_and_move_little(documents):
     before = {r.doc_id: r for r in shard_rows(documents, "doc_id", 7).collect()}
     sizes = [sum(r.shard == s for r in before.values()) for s in range(7)]
