@@ -24,15 +24,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates (five-word shingles, 80 percent)."""
-    others = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates (five-word shingles, 80 percent).
+
+    Rows are told apart by numbers of their own, because ids may be null or occur twice.  Null ids come last.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    others = (near_duplicates(rows.select(place.alias("place"), "text"), "place")
+              .where("place.row_number <> component_id.row_number").select("place.row_number"))
+    return rows.join(others, "row_number", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without any benchmark item; their texts decide, because ids may be null or occur twice."""
+    content = F.xxhash64("text")
+    found = find_benchmark_passages(docs.select(content.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias("content")), content == F.col("content"), "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
