@@ -2,8 +2,8 @@
 
 Two sets with a Jaccard similarity of at least t share a token among the first few of each, in any one
 order of all tokens.  Two orders are used here.  Both put tokens that no other document holds first and
-the most frequent ones last; they rank the rest by different hashes.  Only pairs that meet under both
-orders are compared in full.
+the most frequent ones last; they rank the rest by different hashes.  A text is compared with the most
+typical text of a group if they meet under either order, and with any other only if they meet under both.
 
 Copies of a text are compared once.  Most documents drop out at once, because too many of their shingles occur
 nowhere else.  Large groups of similar texts are not paired with each other: each is first compared
