@@ -76,10 +76,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte start and end of every word, and the first word of each text (one more entry)."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray, is_space: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte start and end of every word, and the first word of each text (one more entry).
+
+    ``is_space`` tells for each of the 256 byte values whether it separates words.
+    """
     inside = np.zeros(len(raw) + 2, dtype=bool)
-    inside[1:-1] = ~_IS_SPACE[raw]
+    inside[1:-1] = ~is_space[raw]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1]
