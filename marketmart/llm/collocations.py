@@ -26,8 +26,9 @@ from marketmart.llm.words import hash_words, mix, slices, text_bytes, word_spans
 MAX_WORDS = 5
 # Share of the rows that propose phrases, and how many times less often than on average a frequent phrase may occur there.
 SAMPLE_SHARE, SAMPLE_SLACK = 0.1, 2.5
-# Bits of the set of proposed phrases that every task holds: 16 MB.  A fuller set only makes tasks count more.
-SET_BITS = 27
+# The set of proposed phrases that every task holds has 32 bits a phrase, and at most 2^27 (16 MB).  A fuller
+# set only makes tasks count more.
+MAX_SET_BITS = 27
 UNKNOWN_LANGUAGE = "und"
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -61,17 +62,22 @@ class _Words:
 
 
 def _has(members: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-    place = phrases >> np.uint64(64 - SET_BITS)
+    place = phrases >> np.uint64(64 - (8 * len(members) - 1).bit_length())
     return (members[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _set_of(phrases: DataFrame) -> np.ndarray:
-    """The set of ``phrases`` as a bit array; distinct phrases may share a bit."""
-    place = F.shiftrightunsigned("phrase", 64 - SET_BITS)
+def _set_bits(count: int) -> int:
+    """Which power of two of bits suits a set of so many phrases."""
+    return min(MAX_SET_BITS, max(12, (32 * count).bit_length()))
+
+
+def _set_of(phrases: DataFrame, bits: int) -> np.ndarray:
+    """The set of ``phrases`` as an array of 2^bits bits; distinct phrases may share a bit."""
+    place = F.shiftrightunsigned("phrase", 64 - bits)
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
     words = (phrases.select(place.alias("place")).select(F.shiftright("place", 6).cast("int").alias("word"), bit.alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    members = np.zeros(1 << (SET_BITS - 6), dtype=np.int64)
+    members = np.zeros(1 << (bits - 6), dtype=np.int64)
     members[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return members.view(np.uint8)
 
@@ -120,7 +126,7 @@ def _outside(phrases: DataFrame, known: np.ndarray) -> DataFrame:
 
 def _names(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Language and words of those of ``phrases`` that occur in ``texts``."""
-    members = texts.sparkSession.sparkContext.broadcast(_set_of(phrases))
+    members = texts.sparkSession.sparkContext.broadcast(_set_of(phrases, _set_bits(phrases.count())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,11 +155,12 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     """
     texts = texts.select("lang", "text", F.xxhash64("lang").alias("language"))
     sample = texts.sample(SAMPLE_SHARE, seed=1)
-    proposed = _counts(sample).where(F.col("n") >= max(1, int(least * SAMPLE_SHARE / SAMPLE_SLACK)))
-    known = _set_of(proposed)
+    proposed = stored(_counts(sample).where(F.col("n") >= max(1, int(least * SAMPLE_SHARE / SAMPLE_SLACK))), "proposed-phrases")
+    bits = _set_bits(proposed.count())
+    known = _set_of(proposed, bits)
     frequent = new = stored(_counts(texts, known).where((F.col("n") >= least) | (F.col("phrase").bitwiseAND(7) == 0)), "phrases")
     while not _outside(new, known).isEmpty():
-        wider = known | _set_of(frequent)
+        wider = known | _set_of(frequent, bits)
         new = stored(_counts(texts, wider, known).where(F.col("n") >= least), "phrases")
         frequent, known = frequent.union(new), wider
     named = stored(_names(sample, frequent), "phrase-names")

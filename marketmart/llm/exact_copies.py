@@ -165,7 +165,8 @@ def find_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", b
     held = flagged.where("text is not null")
     sizes = held.groupBy("text").count().where("count > 1").select(F.sha2("text", 256).alias("digest"), "count")
     keepers = held.groupBy("digest").agg(F.max(F.struct("key", "place")).alias("keep"))
-    groups = sizes.join(keepers, "digest")
+    # Stored, so that the join below can split the rows of a very large group over several tasks.
+    groups = stored(sizes.join(keepers, "digest"), "groups-of-copies")
     return flagged.drop("text").join(groups, "digest", "left").select(
         F.col("key").alias(key),
         F.when(F.col("count").isNull(), F.col("key")).otherwise(F.col("keep.key")).alias("keep_id"),
