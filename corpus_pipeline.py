@@ -14,13 +14,14 @@ from marketmart.llm.jaccard_join import near_duplicates
 from marketmart.llm.packing import pack_documents
 from marketmart.llm.private_data import mask_private_data
 from marketmart.llm.quality import fit_quality, score_quality
-from marketmart.llm.tables import read_table, stored
+from marketmart.llm.tables import free_name, read_table, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learned from the labelled ones, scores at 0.5 or more."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    score = free_name(docs, "score")
+    return score_quality(docs, model, score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,18 +29,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by numbers of their own, because ids may be null or occur twice.  Null ids come last.
     """
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    number = free_name(docs, "row_number")
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(number).alias("row_number"))
     others = (near_duplicates(rows.select(place.alias("place"), "text"), "place")
-              .where("place.row_number <> component_id.row_number").select("place.row_number"))
-    return rows.join(others, "row_number", "left_anti").select(*docs.columns)
+              .where("place.row_number <> component_id.row_number").select(F.col("place.row_number").alias(number)))
+    return rows.join(others, number, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item; their texts decide, because ids may be null or occur twice."""
     content = F.xxhash64("text")
     found = find_benchmark_passages(docs.select(content.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("content")), content == F.col("content"), "left_anti").select(*docs.columns)
+    name = free_name(docs, "content")
+    return docs.join(found.select(F.col("doc_id").alias(name)), content == F.col(name), "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

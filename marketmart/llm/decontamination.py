@@ -4,7 +4,8 @@ Latent semantic vectors come from a randomised singular value decomposition of t
 passages, computed where the passages are.  Document windows whose vector is close to a benchmark
 passage's are candidates.  Each passage is compared with windows of about its own length, because the words
 around a short one would hide it in a longer window.  A candidate counts if it has most of the passage's
-words in the same order, and most of its last words, which hold the answer.
+words in the same order, and most of its last words, which hold the answer.  Items of a few words have no
+telling vector and are matched word by word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.tables import read_table
-from marketmart.llm.words import slices, word_hashes
+from marketmart.llm.words import mix, slices, word_hashes
 
 TERM_BITS = 12
 DIMENSIONS = 64
@@ -26,6 +27,7 @@ WINDOW_WORDS = np.array([8, 11, 16, 23, 32, 45, 64])
 WINDOW_STEPS = WINDOW_WORDS // 4
 PIECE_WORDS = 1 << 14
 ITEM_WORDS = 64
+# Items with fewer words must occur word by word.
 MIN_WORDS = 8
 ITEM_BLOCK = 4096
 MIN_COSINE = 0.4
@@ -124,11 +126,21 @@ def _running_sums(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros_like(vectors[:1]), sums.transpose(1, 0, 2).reshape(-1, vectors.shape[1])])
 
 
+def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n words from each word on."""
+    runs = np.zeros(max(0, len(hashes) - n + 1), dtype=np.uint64)
+    for i in range(n):
+        runs = mix(runs + hashes[i:i + len(runs)], n)
+    return runs
+
+
 class Passages:
-    """Benchmark items cut into passages of at most ITEM_WORDS words, with their latent vectors."""
+    """Benchmark items cut into passages of at most ITEM_WORDS words, with their latent vectors; and items
+    of fewer than MIN_WORDS words, with the hash of all their words."""
 
     def __init__(self, items: pa.Table, latent: np.ndarray) -> None:
         self.latent, self.words, self.items = latent, [], []
+        short: dict[int, list[tuple[int, int]]] = {}
         column = items.column("text").combine_chunks()
         column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
         hashes, first = word_hashes(column)
@@ -137,6 +149,10 @@ class Passages:
                 for part in np.array_split(hashes[a:b], -(-(b - a) // ITEM_WORDS)):
                     self.words.append(part)
                     self.items.append(item)
+            elif b > a:
+                short.setdefault(b - a, []).append((int(_runs(hashes[a:b], b - a)[0]), item))
+        self.short = {n: (np.array([x for x, _ in own], np.uint64), np.array([x for _, x in own])) for n, own in
+                      ((n, sorted(own)) for n, own in short.items())}
         self.holds = np.zeros((len(self.words), 1 << TERM_BITS), dtype=bool)
         for i, words in enumerate(self.words):
             self.holds[i, terms_of(words)] = True
@@ -144,6 +160,18 @@ class Passages:
         self.scales = np.abs(self.sizes[:, None] - WINDOW_WORDS).argmin(axis=1)
         self.vectors = _unit(np.array([latent[terms_of(x)].sum(axis=0) for x in self.words]).reshape(-1, latent.shape[1]))
 
+    def exact(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, start word, words) of the first place of every short item in every text."""
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        for n, (known, items) in self.short.items():
+            runs = _runs(hashes, n)
+            low, high = (np.searchsorted(known, runs, side=side) for side in ("left", "right"))
+            at = np.flatnonzero((high > low) & (text[:len(runs)] == text[n - 1:]))
+            _, firsts = np.unique(text[at] * len(known) + low[at], return_index=True)
+            for i in at[firsts].tolist():
+                for item in items[low[i]:high[i]].tolist():
+                    yield int(text[i]), item, i, n
+
     def near(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(text, start word, passage, cosine) of the windows that are close and have enough words in common."""
         terms, vectors = terms_of(hashes), self.vectors.astype(np.float32)
@@ -181,6 +209,8 @@ def _search(passages: Passages):
                     if common >= MIN_COMMON * len(wanted) and common_in_order(answer, around) >= 0.5 * len(answer):
                         found = (common / len(wanted), cosine, -start, common, len(wanted))
                         best[text, passages.items[passage]] = max(found, best.get((text, passages.items[passage]), found))
+                for text, item, start, n in passages.exact(hashes, first):
+                    best[text, item] = (1.0, 1.0, -start, n, n)
                 rows = [{"key": keys[text].as_py(), "item_id": item, "start_word": -x[2] - int(first[text]), "cosine": x[1],
                          "common_words": x[3], "passage_words": x[4]} for (text, item), x in best.items()]
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
@@ -195,8 +225,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
 
     ``start_word`` begins the window that matches best.  A match has at least 70 percent of the
     passage's words in order, and half of its last quarter.  Items longer than ITEM_WORDS are looked for in
-    parts.  Null texts, and items with fewer than MIN_WORDS words, which ordinary text may hold by chance,
-    match nothing.  Items go to the tasks in blocks of about ITEM_BLOCK, each of which passes over all documents once.
+    parts.  Items with fewer than MIN_WORDS words match where all their words stand in a row; leave out of
+    ``benchmark`` those that ordinary text holds too.  Null texts and items without words match nothing, and
+    long texts are searched whole.  Items go to the tasks in blocks of about ITEM_BLOCK, each of which passes over all documents once.
     """
     latent = fit_latent(documents)
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text")

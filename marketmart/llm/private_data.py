@@ -200,13 +200,14 @@ def masked_text(text: str | None, spans: str) -> str | None:
 def mask_private_data(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced; an ``n_chars`` column is brought up to date."""
     names = documents.columns
+    at = names.index("text")
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _find(batches):
-            texts = [masked_text(x, y) for x, y in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(),
-                                                       strict=True)]
-            columns = {name: batch.column(name) for name in names} | {"text": pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+            texts = [masked_text(x, y) for x, y in zip(batch.column(at).to_pylist(), batch.columns[-1].to_pylist(), strict=True)]
+            columns = batch.columns[:len(names)]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     masked = documents.mapInArrow(mask, documents.schema)
     if "n_chars" not in documents.columns:

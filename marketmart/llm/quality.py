@@ -112,12 +112,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_L
     return NearestVote(counts.astype(np.float32), found["label"].to_numpy())
 
 
-def score_quality(documents: DataFrame, model: NearestVote) -> DataFrame:
-    """All columns of ``documents`` and ``score``, from 0 to 1; an existing ``score`` is replaced.
+def score_quality(documents: DataFrame, model: NearestVote, into: str = "score") -> DataFrame:
+    """All columns of ``documents`` and ``into``, from 0 to 1; an existing column of that name is replaced.
 
     Texts without words get the labelled documents' mean label.
     """
-    documents = documents.drop("score")
+    documents = documents.drop(into)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +125,9 @@ def score_quality(documents: DataFrame, model: NearestVote) -> DataFrame:
             for part in slices(batch, "text"):
                 scores = shared.value.scores(shape_counts(part.column("text")))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())],
-                                                 names=[*part.schema.names, "score"])
+                                                 names=[*part.schema.names, into])
 
-    schema = StructType([*documents.schema.fields, StructField("score", DoubleType())])
+    schema = StructType([*documents.schema.fields, StructField(into, DoubleType())])
     return documents.mapInArrow(score, schema)
 
 

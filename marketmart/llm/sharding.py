@@ -82,13 +82,13 @@ def shard_rows(df: DataFrame, key: str, shards: int, points_per_shard: int = POI
     runs = fill_ring(counts, ring_points(shards, points_per_shard, ring_bits), shards)
     table = (df.sparkSession.range(1)
              .select(F.inline(F.from_json(F.lit(json.dumps(runs)), SEGMENT)))
-             .withColumnRenamed("cell", "_of"))
+             .select(F.struct("*").alias("_run")))
     others = [c for c, kind in df.dtypes if c != key and "map<" not in kind and kind != "variant"]
     inside = Window.partitionBy("_cell").orderBy(key, *others)
     placed = df.withColumn("_cell", cell).withColumn("_i", F.row_number().over(inside) - 1)
-    return (placed.join(F.broadcast(table), (F.col("_cell") == F.col("_of"))
-                        & F.col("_i").between(F.col("first"), F.col("last")))
-            .select(*df.columns, "shard", (F.col("slot") + F.col("_i") - F.col("first")).alias("slot")))
+    return (placed.join(F.broadcast(table), (F.col("_cell") == F.col("_run.cell"))
+                        & F.col("_i").between(F.col("_run.first"), F.col("_run.last")))
+            .select(*df.columns, "_run.shard", (F.col("_run.slot") + F.col("_i") - F.col("_run.first")).alias("slot")))
 
 
 def balanced_document_shards(spark: SparkSession, location: str) -> DataFrame:

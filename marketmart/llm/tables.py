@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path nobody has used yet in the shared storage folder, for one run's intermediate table."""
     return f"{storage_root(spark)}/llm/{name}-{uuid.uuid4().hex}"

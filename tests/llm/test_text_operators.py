@@ -173,6 +173,19 @@ def test_benchmark_passages_of_any_length_are_found_in_long_documents(spark, len
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in items}
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 5, 7])
+def test_short_benchmark_items_are_found_word_by_word(spark, length):
+    items = {i: words(1000 + i, length) for i in range(60)}
+    items |= {60: items[0]}
+    texts = {i: " ".join(words(2000 + i, 150) + [w.title() for w in items[i]] + words(3000 + i, 20)) for i in range(0, 60, 3)}
+    texts |= {100: " ".join(items[1][:-1]), 101: items[2][0] if length > 1 else "", 102: None, 103: " ".join(items[5])}
+    found = find_benchmark_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in items.items()], "item_id long, text string"))
+    held = {i: f" {' '.join((text or '').lower().split())} " for i, text in texts.items()}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {
+        (i, j) for i, text in held.items() for j, item in items.items() if f" {' '.join(item)} " in text}
+
+
 def test_few_passages_span_few_latent_dimensions(spark):
     texts = spark.createDataFrame([(i, " ".join(words(i, 200))) for i in range(3)], "doc_id long, text string")
     assert np.any(fit_latent(texts), axis=0).sum() == 3
