@@ -19,6 +19,7 @@ from marketmart.operators import (
     approx,
     features,
     habits,
+    history,
     models,
     orders,
     profile,
@@ -369,4 +370,10 @@ def run_customer_clusters(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_cancel_propensity(spark: SparkSession, location: str) -> DataFrame:
-    return models.cancel_propensity(stored_mart(spark, location))
+    """Learn from the orders of all regions; score the persons of the busiest ones."""
+    t, eligible = _eligible(spark, location)
+    table = store_and_reload(
+        models.history_table(history.order_history_features(eligible, t.order_items, t.order_reviews)),
+        dataset_root(spark, location, "order_history"))
+    scoped = scope.scoped_orders(t.orders, t.users)
+    return models.cancel_propensity(models.score_orders(models.fit_cancel_model(table), table), scoped)

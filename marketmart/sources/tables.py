@@ -1,4 +1,4 @@
-"""Declared input schemas and validated loading of the five marketplace tables.
+"""Declared input schemas and validated loading of the marketplace tables.
 
 Each table is read from Parquet, checked against its declared columns and types, and projected
 to exactly those columns.  Extra columns are ignored; a missing column or an incompatible type
@@ -10,7 +10,8 @@ Parquet reader.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ TABLE_FILES = {
     "order_reviews": "order_reviews",
 }
 
+# Tables that only some jobs read, and that the mart does without.
+EXTRA_TABLE_FILES = {"products": "products", "events": "events"}
+
 MONEY = T.DecimalType(18, 2)
 
 SCHEMAS = {
@@ -62,6 +66,21 @@ SCHEMAS = {
     ]),
 }
 
+EXTRA_SCHEMAS = {
+    "products": T.StructType([
+        T.StructField("product_id", T.StringType()),
+        T.StructField("product_category", T.StringType()),
+    ]),
+    "events": T.StructType([
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]),
+}
+
 # Key column of each table, used by profiling.
 TABLE_KEYS = {
     "users": "buyer_id",
@@ -93,6 +112,8 @@ def _compatible(source: T.DataType, target: T.DataType) -> bool:
         return isinstance(source, (T.StringType,) + _INTEGRAL)
     if isinstance(target, T.IntegerType):
         return isinstance(source, (T.ByteType, T.ShortType, T.IntegerType))
+    if isinstance(target, T.LongType):
+        return isinstance(source, _INTEGRAL)
     if isinstance(target, T.DecimalType):
         if isinstance(source, T.DecimalType):
             return (source.scale <= target.scale
@@ -104,9 +125,14 @@ def _compatible(source: T.DataType, target: T.DataType) -> bool:
     return False
 
 
+def schema_of(table: str) -> T.StructType:
+    """The declared schema of a table, by its logical name."""
+    return SCHEMAS[table] if table in SCHEMAS else EXTRA_SCHEMAS[table]
+
+
 def conform(df: DataFrame, table: str, complete: bool = False) -> DataFrame:
     """Project ``df`` to the declared schema of ``table``, casting compatible types."""
-    schema = SCHEMAS[table]
+    schema = schema_of(table)
     present = {f.name: f.dataType for f in df.schema.fields}
     optional = set() if complete else OPTIONAL_COLUMNS.get(table, set())
     columns = []
@@ -128,7 +154,7 @@ def conform(df: DataFrame, table: str, complete: bool = False) -> DataFrame:
 
 
 def table_path(location: str, table: str) -> str:
-    return f"{location.rstrip('/')}/{TABLE_FILES[table]}.parquet"
+    return f"{location.rstrip('/')}/{(TABLE_FILES | EXTRA_TABLE_FILES)[table]}.parquet"
 
 
 def read_table(spark: SparkSession, location: str, table: str, complete: bool = False) -> DataFrame:
@@ -139,23 +165,34 @@ def read_table(spark: SparkSession, location: str, table: str, complete: bool =
     return conform(spark.read.parquet(table_path(location, table)), table, complete)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The five inputs of the mart, each conformed to its declared schema."""
+    """The five inputs of the mart, each conformed to its declared schema.
 
-    orders: DataFrame
-    users: DataFrame
-    order_items: DataFrame
-    order_payments: DataFrame
-    order_reviews: DataFrame
+    A table may be given as a function that loads it; it is then read, and its schema checked, when a job
+    first asks for it.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        if tables.keys() != SCHEMAS.keys():
+            raise TypeError(f"expected the tables {', '.join(SCHEMAS)}")
+        self._tables = tables
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        table = self._tables[name]
+        if callable(table):
+            table = self._tables[name] = table()
+        return table
+
+    orders = property(lambda self: self.get("orders"))
+    users = property(lambda self: self.get("users"))
+    order_items = property(lambda self: self.get("order_items"))
+    order_payments = property(lambda self: self.get("order_payments"))
+    order_reviews = property(lambda self: self.get("order_reviews"))
 
 
 def load_tables(spark: SparkSession, location: str, complete: bool = False) -> Tables:
-    """Scan the five tables under ``location`` with validated schemas (lazy); see read_table."""
-    return Tables(**{name: read_table(spark, location, name, complete) for name in SCHEMAS})
+    """The five tables under ``location``, each read with a validated schema on first use; see read_table."""
+    return Tables(**{name: partial(read_table, spark, location, name, complete) for name in SCHEMAS})
 
 
 def tables_from(orders, users, order_items, order_payments, order_reviews) -> Tables:

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from marketmart.config import DEFAULT_CONFIG, MartConfig
 from marketmart.operators import orders, scope
 from marketmart.sources import dataset_root, read_stored, read_table, write_table
-from marketmart.sources.tables import SCHEMAS, conform, table_path
+from marketmart.sources.tables import conform, schema_of, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` arriving in ``folder`` or its subfolders
     (optionally filtered by file-name ``glob``), with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -68,7 +68,7 @@ class UpsertLog:
         return commits.agg(F.max("upto")).first()[0]
 
     def latest(self, spark: SparkSession, schema) -> DataFrame:
-        columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+        columns = schema.names
         upto = self.snapshot_upto(spark)
         parts = []
         if upto is not None:
@@ -76,11 +76,12 @@ class UpsertLog:
             parts.append(snapshot.select(*columns, F.lit(upto).cast("bigint").alias("batch_id")))
         try:
             updates = spark.read.parquet(f"{self.path}/updates")
+        except AnalysisException:
+            updates = None
+        if updates is not None:
             if upto is not None:
                 updates = updates.where(F.col("batch_id") > upto)
             parts.append(updates.select(*columns, F.col("batch_id").cast("bigint")))
-        except AnalysisException:
-            pass
         if not parts:
             return spark.createDataFrame([], schema)
         rows = reduce(DataFrame.unionByName, parts)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import duckdb
 
-from marketmart.sources.tables import TABLE_FILES
+from marketmart.sources.tables import EXTRA_TABLE_FILES, TABLE_FILES
 
 
 def normalize(value):
@@ -32,8 +33,9 @@ def rows_of_spark(df) -> list[tuple]:
 
 def rows_of_duckdb(sql: str, location: str) -> list[tuple]:
     con = duckdb.connect()
-    for stem in TABLE_FILES.values():
-        con.execute(f"CREATE VIEW {stem} AS SELECT * FROM read_parquet('{location}/{stem}.parquet')")
+    for stem in (TABLE_FILES | EXTRA_TABLE_FILES).values():
+        if os.path.exists(f"{location}/{stem}.parquet"):
+            con.execute(f"CREATE VIEW {stem} AS SELECT * FROM read_parquet('{location}/{stem}.parquet')")
     return [tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()]
 
 

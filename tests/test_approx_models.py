@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from marketmart.operators import approx, features, models, orders
+from marketmart.operators import approx, features, history, models, orders, scope
 from marketmart.operators.scope import status_filtered_orders
 from marketmart.sources import load_tables
 
@@ -58,12 +58,15 @@ def test_clusters_cover_every_row(spark, sf001):
     assert clusters.agg(F.sum(F.col("distance") ** 2)).first()[0] < 0.75 * whole
 
 
-def test_cancel_propensity_beats_chance_on_held_out_rows(spark, sf001):
-    mart = features.all_region_user_features(load_tables(spark, sf001))
-    table = models.feature_table(mart).where(F.col("used_cancel").isNotNull())
-    train, test = table.randomSplit([0.7, 0.3], seed=7)
-    scored = models.score_cancel(models.fit_cancel_model(train), test)
+def test_cancel_propensity_beats_chance_on_held_out_persons(spark, sf001):
+    t = load_tables(spark, sf001)
+    eligible = scope.status_filtered_orders(t.orders, t.users)
+    table = models.history_table(history.order_history_features(eligible, t.order_items, t.order_reviews))
+    table = table.join(eligible.select("order_id", "user_id"), "order_id").cache()
+    held_out = F.pmod(F.xxhash64("user_id"), F.lit(10)) < 3
+    scored = models.score_orders(models.fit_cancel_model(table.where(~held_out)), table.where(held_out))
+    persons = models.cancel_propensity(scored, eligible)
     auc = BinaryClassificationEvaluator(
         rawPredictionCol="cancel_probability", labelCol="label").evaluate(
-        scored.withColumn("label", F.col("used_cancel").cast("double")))
+        persons.withColumn("label", F.col("used_cancel").cast("double")))
     assert auc > 0.6
