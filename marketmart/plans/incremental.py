@@ -1,10 +1,13 @@
 """Incremental refresh of the stored all-region feature mart as batches of new rows arrive.
 
-The store keeps buyers, orders and per-order partial aggregates in hash buckets, and for every
-(user_id, region) the sums and counts that its mart row is made of.  A batch changes the features of
-its own orders and of earlier orders that receive late rows.  What these orders added to their
-customers before is taken off, what they add now is put on, and only the buckets of those customers
-are written again.  History is read only in the buckets that hold an order or buyer of the batch.
+For every (user_id, region) the mart row is made of sums, counts, a first and a last time.  A batch changes
+the features of its own orders and of earlier orders that receive late rows.  What these orders added to
+their customers before is taken off, and what they add now is put on; the batch stores only that difference.
+The mart is the sum of all differences, of which snapshots are stored now and then.
+
+Buyers, orders and per-order partial aggregates are stored in the order of a hash of their key, in small
+Parquet pages.  Looking up the few earlier orders that a batch touches therefore reads their pages and
+skips the rest of the history.
 
 Batch N writes folders named ``batch=N`` and is recorded in ``commits`` last.  A stop before that
 leaves the previous mart current, and rerunning the batch replaces its folders, so rows are neither
@@ -13,8 +16,6 @@ lost nor counted twice.  A batch already committed is skipped.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,13 @@ from marketmart.operators.orders import COST_TYPE, finish_order_features, merge_
 from marketmart.operators.scope import status_filtered_orders
 from marketmart.sources.tables import Tables
 
-PLACE = ", batch int, bucket int"
+PLACE = ", cell int, batch int"
+# Values of the hash that orders stored rows, and rows in one Parquet page.
+CELLS = 1 << 24
+PAGE_ROWS = 256
+# Looked up by their cells are at most so many keys; for more, the history's keys are read and joined.
+MAX_CELLS = 1000
+IN_FILTER_KEY = "spark.sql.parquet.pushdown.inFilterThreshold"
 BUYERS = "buyer_id string, user_id string, region string"
 ORDERS = "order_id string, order_status string, order_purchase_ts timestamp_ntz, user_id string, region string"
 PARTIALS = ("order_id string, price_sum decimal(28,2), delivery_sum decimal(28,2), score_sum bigint, "
@@ -75,99 +82,107 @@ def _mart_rows(customers: DataFrame) -> DataFrame:
         (F.col("canceled") > 0).cast("int").alias("used_cancel")))
 
 
+def _cell(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(CELLS)).cast("int")
+
+
 class MartRefresher:
     """The all-region mart stored under ``store``, kept current batch by batch.
 
-    ``buckets`` is fixed for the life of a store.  Choose it so that a bucket of orders fills a file or
-    two; more buckets than a batch has orders keep the batch's cost well below that of the history.
+    After every ``compact_every`` batches the sums of all customers are stored as a snapshot, so reading the
+    mart takes one snapshot and the differences since.
     """
 
-    def __init__(self, spark: SparkSession, store: str, config: MartConfig = DEFAULT_CONFIG, buckets: int = 64):
+    def __init__(self, spark: SparkSession, store: str, config: MartConfig = DEFAULT_CONFIG, compact_every: int = 20):
         self.spark = spark
         self.store = store.rstrip("/")
         self.config = config
-        self.buckets = buckets
-
-    def _bucket(self, *keys: str) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
+        self.compact_every = compact_every
 
-    def _write(self, rows: DataFrame, name: str, batch: int, *keys: str) -> list[int]:
-        """Store the batch's rows in their buckets; return the buckets used (at most ``buckets``)."""
+    def _write(self, rows: DataFrame, name: str, batch: int, *keys: str) -> DataFrame:
+        """Store the batch's rows by the hash of their keys, and return them."""
         path = f"{self.store}/{name}/batch={batch}"
-        (rows.withColumn("bucket", self._bucket(*keys)).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(path))
-        stored = self.spark.read.schema("bucket int").parquet(path)
-        return [r.bucket for r in stored.distinct().collect()]
-
-    def _read(self, name: str, schema: str, where: Column) -> DataFrame:
-        rows = self.spark.read.schema(schema + PLACE).parquet(f"{self.store}/{name}")
-        return rows.where(where)
-
-    def _versions(self) -> dict[int, int]:
-        """The last committed batch that wrote each bucket of customers; -1 stands for any batch."""
+        (rows.withColumn("cell", _cell(*keys)).repartitionByRange("cell").sortWithinPartitions("cell")
+         .write.mode("overwrite").option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _lookup(self, name: str, schema: str, before: int, keys: DataFrame) -> DataFrame:
+        """Rows stored by batches below ``before`` whose key is in the one column of ``keys``."""
+        (key,) = keys.columns
+        rows = self.spark.read.schema(schema + PLACE).parquet(f"{self.store}/{name}").where(F.col("batch") < before)
+        cells = [r.cell for r in keys.select(_cell(key).alias("cell")).distinct().limit(MAX_CELLS + 1).collect()]
+        if len(cells) <= MAX_CELLS:
+            rows = rows.where(F.col("cell").isin(cells))
+        return rows.join(keys, key, "left_semi").drop("cell", "batch")
+
+    def _last(self, record: str) -> int | None:
+        """The highest batch recorded in ``commits`` or ``snapshot_commits``."""
         try:
-            commits = self.spark.read.schema("bucket int, buckets int, batch int").parquet(f"{self.store}/commits")
+            return self.spark.read.schema("done boolean, batch int").parquet(f"{self.store}/{record}").agg(F.max("batch")).first()[0]
         except AnalysisException:
-            return {}
-        rows = commits.groupBy("bucket").agg(F.max("batch").alias("batch"), F.max("buckets").alias("n")).collect()
-        if any(r.n != self.buckets for r in rows):
-            raise ValueError(f"{self.store} was started with {rows[0].n} buckets, not {self.buckets}")
-        return {r.bucket: r.batch for r in rows}
+            return None
+
+    def _record(self, record: str, batch: int) -> None:
+        self.spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.store}/{record}/batch={batch}")
 
     def last_committed(self) -> int | None:
         """Number of the last fully applied batch, or None."""
-        return self._versions().get(-1)
-
-    def _customers(self, versions: dict[int, int]) -> DataFrame:
-        by_batch: dict[int, list[int]] = {}
-        for bucket, batch in versions.items():
-            if bucket >= 0:
-                by_batch.setdefault(batch, []).append(bucket)
-        if not by_batch:
+        return self._last("commits")
+
+    def _customers(self) -> DataFrame:
+        """The sums of every customer after the last committed batch."""
+        last, upto = self.last_committed(), self._last("snapshot_commits")
+        if last is None:
             return self.spark.createDataFrame([], CUSTOMERS)
-        wanted = reduce(Column.__or__, [(F.col("batch") == n) & F.col("bucket").isin(b) for n, b in by_batch.items()])
-        return self._read("customers", CUSTOMERS, wanted).drop("batch", "bucket")
+        rows = (self.spark.read.schema(CUSTOMERS + PLACE).parquet(f"{self.store}/changes")
+                .where(F.col("batch").between(-1 if upto is None else upto + 1, last)).drop("cell", "batch"))
+        if upto is not None:
+            rows = rows.unionByName(self.spark.read.schema(CUSTOMERS).parquet(f"{self.store}/snapshots/batch={upto}"))
+        return _merged(rows)
 
     def current(self) -> DataFrame:
         """The stored mart after the last committed batch (empty before the first)."""
-        return _mart_rows(self._customers(self._versions()))
+        return _mart_rows(self._customers())
 
     def apply(self, batch: int, rows: Tables) -> bool:
         """Apply one batch; returns False if it was already committed.
 
         Buyers arrive before or with their orders; child rows may arrive before or after theirs.
         """
-        versions = self._versions()
-        last = versions.get(-1)
+        last = self.last_committed()
         if last is not None and batch <= last:
             return False
         if last is not None and batch != last + 1:
             raise ValueError(f"batch {batch} follows batch {last}; batches must be consecutive")
-        until, before = F.col("batch") <= batch, F.col("batch") < batch
+        usual = self.spark.conf.get(IN_FILTER_KEY)
+        # So many equal values reach the Parquet reader one by one; more would reach it as one wide range.
+        self.spark.conf.set(IN_FILTER_KEY, MAX_CELLS)
+        try:
+            self._store_changes(batch, rows)
+        finally:
+            self.spark.conf.set(IN_FILTER_KEY, usual)
+        self._record("commits", batch)
+        if (batch + 1) % self.compact_every == 0:
+            self._customers().write.mode("overwrite").parquet(f"{self.store}/snapshots/batch={batch}")
+            self._record("snapshot_commits", batch)
+        return True
 
+    def _store_changes(self, batch: int, rows: Tables) -> None:
         self._write(rows.users.select("buyer_id", *KEYS), "buyers", batch, "buyer_id")
-        asked = [r.bucket for r in rows.orders.select(self._bucket("buyer_id").alias("bucket")).distinct().collect()]
-        buyers = self._read("buyers", BUYERS, until & F.col("bucket").isin(asked))
+        buyers = self._lookup("buyers", BUYERS, batch + 1, rows.orders.select("buyer_id").distinct())
         eligible = status_filtered_orders(rows.orders, buyers, self.config).drop("buyer_id")
-        touched = self._write(eligible, "orders", batch, "order_id")
-        partials = order_partials(rows.order_items, rows.order_reviews, rows.order_payments, self.config)
-        touched += self._write(partials, "partials", batch, "order_id")
-
-        here = F.col("bucket").isin(sorted(set(touched)))
-        late = self._read("partials", PARTIALS, F.col("batch") == batch).select("order_id")
-        earlier = self._read("orders", ORDERS, before & here).join(late, "order_id", "left_semi")
-        new = self._read("orders", ORDERS, F.col("batch") == batch)
-        change = _merged(
-            _contributions(earlier.unionByName(new), self._read("partials", PARTIALS, until & here), self.config, 1)
-            .unionByName(_contributions(earlier, self._read("partials", PARTIALS, before & here), self.config, -1)))
-        changed = self._write(change, "changes", batch, *KEYS)
-
-        kept = self._customers({b: n for b, n in versions.items() if b in changed})
-        added = self._read("changes", CUSTOMERS, F.col("batch") == batch).drop("batch", "bucket")
-        self._write(_merged(kept.unionByName(added)), "customers", batch, *KEYS)
-        self.spark.createDataFrame([(b, self.buckets) for b in [-1, *changed]], "bucket int, buckets int").coalesce(
-            1).write.mode("overwrite").parquet(f"{self.store}/commits/batch={batch}")
-        return True
+        new = self._write(eligible, "orders", batch, "order_id")
+        arrived = self._write(order_partials(rows.order_items, rows.order_reviews, rows.order_payments, self.config),
+                              "partials", batch, "order_id")
+
+        # Rows of earlier orders that came late, and rows that came before their order.
+        earlier = self._lookup("orders", ORDERS, batch, arrived.select("order_id"))
+        touched = new.select("order_id").unionByName(earlier.select("order_id")).distinct()
+        known = self._write(self._lookup("partials", PARTIALS, batch, touched), "known_partials", batch, "order_id")
+        change = _merged(_contributions(earlier.unionByName(new), known.unionByName(arrived), self.config, 1)
+                         .unionByName(_contributions(earlier, known, self.config, -1)))
+        self._write(change, "changes", batch, *KEYS)
 
     def apply_all(self, batches) -> DataFrame:
         """Apply ``(batch number, Tables)`` pairs in order; return the current mart."""
