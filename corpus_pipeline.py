@@ -52,7 +52,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Length bucket, batch and place of every document."""
-    return pack_documents(docs)
+    return pack_documents(docs, sf_dir)
 
 
 STAGES = [

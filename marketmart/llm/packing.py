@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketmart.llm.numbering import number_within
 from marketmart.llm.tables import read_table
+from marketmart.llm.token_counts import counted_documents
 
 BUCKETS = 16
 TOKEN_BUDGET = 262_144
@@ -78,11 +79,11 @@ def pack(df: DataFrame, key: str, length: str, buckets: int = BUCKETS,
                     (F.col("_at") % F.col("_per")).cast("int").alias("row_in_batch")))
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """Batches for a byte-level model, whose texts have one token per UTF-8 byte."""
-    return pack(documents.select("doc_id", F.octet_length("text").alias("n_bytes")), "doc_id", "n_bytes")
+def pack_documents(documents: DataFrame, location: str, tokenizer: str | None = None) -> DataFrame:
+    """Batches of documents by their number of tokens, which ``counted_documents`` keeps for ``location``."""
+    return pack(counted_documents(documents, location, tokenizer), "doc_id", "n_tokens")
 
 
 def packed_documents(spark: SparkSession, location: str) -> DataFrame:
-    """All documents in length buckets and batches for a byte-level model."""
-    return pack_documents(read_table(spark, location, "documents"))
+    """All documents in length buckets and batches."""
+    return pack_documents(read_table(spark, location, "documents"), location)

@@ -4,15 +4,18 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 again in a form that no pattern accepts: a phone number without its country code, a card number
 cut short, the name of a mailbox on its own.  The field gives every token that could be meant a label
 (none or one of the four kinds).  Neighbouring tokens are linked, and so are distant tokens that are equal or
-share a long run of characters.  Loopy message passing then carries evidence along these links.
+end in the same digits.  Loopy message passing then carries evidence along these links.  Its weights are
+fitted to made-up labelled texts; see ``fit_field``.
 """
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\s]+")
 _EDGES = ".,;:!?()[]{}<>\"'"
+_NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,3}[0-9])++")
+# Last digits that two forms of a number have in common.
+LAST_DIGITS = 7
 
 
 def passes_luhn(digits: str) -> bool:
@@ -76,20 +82,20 @@ class SkipChainField:
     """Pairwise field over the tokens of one document; labels are none and the four kinds.
 
     ``evidence`` is how strongly a pattern match fixes its token's label, ``prior`` how much a token without
-    one leans to none, ``chain`` and ``skip`` how strongly neighbours and similar tokens agree.
+    one leans to none, ``plain`` how much more so if it is made of letters only, as ordinary words are;
+    ``chain`` and ``skip`` are how strongly neighbours and similar tokens agree.
     """
 
-    def __init__(self, evidence: float = 8.0, prior: float = 2.5, chain: float = 0.2, skip: float = 4.0,
-                 rounds: int = 10) -> None:
-        self.evidence, self.prior, self.chain, self.skip, self.rounds = evidence, prior, chain, skip, rounds
+    def __init__(self, evidence: float, prior: float, plain: float, chain: float, skip: float, rounds: int = 10) -> None:
+        self.evidence, self.prior, self.plain, self.chain, self.skip, self.rounds = evidence, prior, plain, chain, skip, rounds
 
-    def labels(self, observed: list[int | None], neighbours: list[tuple[int, int]],
-               similar: list[tuple[int, int]]) -> np.ndarray:
-        """The likeliest label of each token after message passing; ``observed`` has what patterns said."""
+    def beliefs(self, observed: list[int | None], plain: list[bool], neighbours: list[tuple[int, int]],
+                similar: list[tuple[int, int]]) -> np.ndarray:
+        """The log weight of each label for each token after message passing; ``observed`` has what patterns said."""
         size = len(KINDS) + 1
         unary = np.zeros((len(observed), size))
         for i, kind in enumerate(observed):
-            unary[i, 0 if kind is None else kind] = self.prior if kind is None else self.evidence
+            unary[i, 0 if kind is None else kind] = self.prior + self.plain * plain[i] if kind is None else self.evidence
         edges = np.array([*neighbours, *similar], dtype=np.int64).reshape(-1, 2)
         strength = np.repeat([self.chain, self.skip], [len(neighbours), len(similar)])
         source, target = np.concatenate([edges, edges[:, ::-1]]).T
@@ -108,60 +114,147 @@ class SkipChainField:
             messages = (messages + new) / 2
         belief = unary.copy()
         np.add.at(belief, target, messages)
-        return belief.argmax(axis=1)
+        return belief
 
 
 def _features(token: str) -> set[str]:
     """What links a token with similar ones: the token itself, its last digits, and its mailbox name."""
     digits, out = _digits(token), set()
-    if len(digits) >= 7:
-        out = {f"#{digits}", f"#{digits[-7:]}"}
+    if len(digits) >= LAST_DIGITS:
+        out = {f"#{digits}", f"#{digits[-LAST_DIGITS:]}"}
     if "@" in token:
         out.add(token.partition("@")[0].lower())
-    elif len(digits) < 7:
+    elif len(digits) < LAST_DIGITS:
         out.add(token.lower())
     return {x for x in out if len(x) >= 6}
 
 
-def consistent_spans(text: str, base: list[Span], field: SkipChainField) -> list[Span]:
-    """The spans of ``base`` and those that the field adds because they repeat a value found there."""
-    if not base:
-        return base
+def _numbers_like(text: str, known: set[str]) -> Iterator[tuple[int, int]]:
+    """Spans of digits, with any separators, that end like one of the ``known`` numbers.
+
+    A span takes in all digits before that belong to the known number too.  It never cuts through a group of digits.
+    """
+    endings = defaultdict(list)
+    for number in known:
+        endings[number[-LAST_DIGITS:]].append(number)
+    for run in _NUMBER.finditer(text):
+        places = [i for i in range(*run.span()) if "0" <= text[i] <= "9"]
+        digits = "".join(text[i] for i in places)
+        free = len(digits)
+        for end in range(free, LAST_DIGITS - 1, -1):
+            if end > free or (end < len(digits) and places[end] == places[end - 1] + 1):
+                continue
+            starts = []
+            for number in endings.get(digits[end - LAST_DIGITS:end], ()):
+                start = end - LAST_DIGITS
+                while start > 0 and end - start < len(number) and digits[start - 1] == number[start - end - 1]:
+                    start -= 1
+                if start == 0 or places[start - 1] + 1 < places[start]:
+                    starts.append(start)
+            if starts:
+                first = places[min(starts)]
+                yield first - (first > 0 and text[first - 1] == "(" and ")" in text[first:places[end - 1]]), places[end - 1] + 1
+                free = min(starts)
+
+
+def _nodes(text: str, base: list[Span]) -> list[tuple[int, int, int | None]]:
+    """Start, end and label of the spans in ``base``, and of all tokens that repeat one of them in part."""
     nodes: list[tuple[int, int, int | None]] = [(a, b, KINDS.index(kind) + 1) for a, b, kind in base]
     wanted = set().union(*(_features(text[a:b]) for a, b, _ in nodes))
-    covered = sorted((a, b) for a, b, _ in base)
-    at = 0
+    numbers = {x for x in (_digits(text[a:b]) for a, b, kind in base if kind in ("card", "phone")) if len(x) >= LAST_DIGITS}
+    found = list(_numbers_like(text, numbers)) if numbers else []
     for match in _TOKEN.finditer(text):
-        a, b = match.span()
+        token = match.group()
+        if len(token) >= 6:
+            a, b = match.start() + len(token) - len(token.lstrip(_EDGES)), match.end() - len(token) + len(token.rstrip(_EDGES))
+            if b > a and len(_digits(token)) < LAST_DIGITS and not wanted.isdisjoint(_features(text[a:b])):
+                found.append((a, b))
+    covered, at = sorted((a, b) for a, b, _ in base), 0
+    for a, b in sorted(found):
         while at < len(covered) and covered[at][1] <= a:
             at += 1
-        if b - a < 6 or (at < len(covered) and covered[at][0] < b):
-            continue
-        token = match.group()
-        a, b = a + len(token) - len(token.lstrip(_EDGES)), b - len(token) + len(token.rstrip(_EDGES))
-        if b > a and not wanted.isdisjoint(_features(text[a:b])):
+        if at == len(covered) or covered[at][0] >= b:
             nodes.append((a, b, None))
-    if len(nodes) == len(base):
-        return base
-    nodes.sort(key=lambda x: (x[0], x[1]))
+    return sorted(nodes, key=lambda x: (x[0], x[1]))
+
+
+def _beliefs(text: str, nodes: list[tuple[int, int, int | None]], field: SkipChainField) -> np.ndarray:
     groups = defaultdict(list)
     for i, (a, b, _) in enumerate(nodes):
         for feature in _features(text[a:b]):
             groups[feature].append(i)
     # A group is linked as a chain from each member to the next, so links grow with tokens and not with pairs.
     similar = {(i, j) for group in groups.values() for i, j in zip(group, group[1:])}
-    found = field.labels([x[2] for x in nodes], [(i, i + 1) for i in range(len(nodes) - 1)], sorted(similar))
+    return field.beliefs([x[2] for x in nodes], [text[a:b].isalpha() for a, b, _ in nodes],
+                         [(i, i + 1) for i in range(len(nodes) - 1)], sorted(similar))
+
+
+def consistent_spans(text: str, base: list[Span], field: SkipChainField) -> list[Span]:
+    """The spans of ``base`` and those that the field adds because they repeat a value found there."""
+    nodes = _nodes(text, base) if base else []
+    if len(nodes) == len(base):
+        return base
+    found = _beliefs(text, nodes, field).argmax(axis=1)
     added = [(a, b, KINDS[label - 1]) for (a, b, seen), label in zip(nodes, found.tolist(), strict=True)
              if seen is None and label]
     return sorted(set(base) | set(added), key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
+def made_up_examples(count: int = 60, seed: int = 5) -> list[tuple[str, list[Span]]]:
+    """Invented texts with contact data, and the spans that the patterns miss.
+
+    Numbers come again without their first digits and with other separators.  Mailbox names come again too: those
+    with a dot or a digit mean the person, while names such as ``support`` are also ordinary words.
+    """
+    pick, examples = random.Random(seed), []
+    for _ in range(count):
+        text, missed = "", []
+        for _ in range(pick.randint(1, 3)):
+            digits = "".join(pick.choices("123456789", k=10))
+            a, b, c = digits[:3], digits[3:6], digits[6:]
+            name = pick.choice(["anna.berg", "r2d2fan", "support", "orders", "mail_room7", "contact"])
+            text += f"Call +1 {a} {b} {c} or write to {name}@example.org. We met {pick.randint(2, 90)} people. "
+            for again, kind in ((pick.choice([f"{a} {b} {c}", f"{a}-{b}-{c}", f"{b} {c}"]), "phone"), (name, "email")):
+                text += "Then ask for "
+                if kind == "phone" or not name.isalpha():
+                    missed.append((len(text), len(text) + len(again), kind))
+                text += f"{again} today. "
+        examples.append((text, missed))
+    return examples
+
+
+@cache
+def fit_field() -> SkipChainField:
+    """The field whose weights make the labels of the invented texts likeliest, found weight by weight."""
+    examples = []
+    for text, missed in made_up_examples():
+        nodes, truth = _nodes(text, pattern_spans(text)), {(a, b): KINDS.index(kind) + 1 for a, b, kind in missed}
+        examples.append((text, nodes, [seen or truth.get((a, b), 0) for a, b, seen in nodes]))
+
+    def loss(weights: list[float]) -> float:
+        field, total = SkipChainField(*weights), 0.01 * sum(x * x for x in weights)
+        for text, nodes, labels in examples:
+            belief = _beliefs(text, nodes, field)
+            belief -= belief.max(axis=1, keepdims=True)
+            total -= (belief[np.arange(len(nodes)), labels] - np.log(np.exp(belief).sum(axis=1))).sum() / len(nodes)
+        return total
+
+    weights = [4.0, 1.0, 1.0, 0.5, 2.0]
+    least = loss(weights)
+    for step in (2.0, 1.0, 0.5):
+        for i in range(len(weights)):
+            for change in (step, -step):
+                tried = [*weights[:i], max(0.0, weights[i] + change), *weights[i + 1:]]
+                if (new := loss(tried)) < least:
+                    weights, least = tried, new
+    return SkipChainField(*weights)
+
+
 def _written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    field = SkipChainField()
+def _find(batches: Iterator[pa.RecordBatch], field: SkipChainField) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             base, every = [], []
@@ -181,7 +274,8 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("base_spans", "spans")
     schema = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in documents.schema)
-    return documents.mapInArrow(_find, f"{schema}, base_spans string, spans string")
+    field = fit_field()
+    return documents.mapInArrow(lambda batches: _find(batches, field), f"{schema}, base_spans string, spans string")
 
 
 def masked_text(text: str | None, spans: str) -> str | None:
@@ -200,10 +294,10 @@ def masked_text(text: str | None, spans: str) -> str | None:
 def mask_private_data(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced; an ``n_chars`` column is brought up to date."""
     names = documents.columns
-    at = names.index("text")
+    at, field = names.index("text"), fit_field()
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _find(batches):
+        for batch in _find(batches, field):
             texts = [masked_text(x, y) for x, y in zip(batch.column(at).to_pylist(), batch.columns[-1].to_pylist(), strict=True)]
             columns = batch.columns[:len(names)]
             columns[at] = pa.array(texts, pa.string())

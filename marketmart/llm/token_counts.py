@@ -89,18 +89,24 @@ def count_tokens(documents: DataFrame, key: str, text: str, tokenizer: str, cach
      .mapInArrow(_encoder(suffix, content, name), CACHE_SCHEMA)
      .write.mode("append").parquet(cache))
     # Runs that overlap may both have stored a text's count.
-    counts = stored(_read_cache(spark, cache, name).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")),
+    # Only the wanted digests are looked up, however many texts the cache has seen before.
+    held = _read_cache(spark, cache, name).join(wanted.select("digest"), "digest", "left_semi")
+    counts = stored(held.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")),
                     "token-counts")
     return wanted.join(counts, "digest").select(F.col("key").alias(key), "n_bytes", "n_tokens")
 
 
-def document_token_counts(spark: SparkSession, location: str, tokenizer: str | None = None,
-                          limit: int = 4096) -> DataFrame:
-    """Tokens of every document, and whether there are more than ``limit``.
+def counted_documents(documents: DataFrame, location: str, tokenizer: str | None = None) -> DataFrame:
+    """doc_id, n_bytes and n_tokens of ``documents``, with the cache that belongs to ``location``.
 
     ``tokenizer`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counted = count_tokens(read_table(spark, location, "documents"), "doc_id", "text", tokenizer,
-                           dataset_root(spark, location, "token_counts"))
+    return count_tokens(documents, "doc_id", "text", tokenizer, dataset_root(documents.sparkSession, location, "token_counts"))
+
+
+def document_token_counts(spark: SparkSession, location: str, tokenizer: str | None = None,
+                          limit: int = 4096) -> DataFrame:
+    """Tokens of every document, and whether there are more than ``limit``."""
+    counted = counted_documents(read_table(spark, location, "documents"), location, tokenizer)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,8 @@ from marketmart.llm.decontamination import common_in_order, find_benchmark_passa
 from marketmart.llm.jaccard_join import near_duplicates
 from marketmart.llm.packing import best_boundaries, pack
 from marketmart.llm.preferences import format_preferences
-from marketmart.llm.private_data import find_private_data, mask_private_data
+from marketmart.llm.private_data import (consistent_spans, find_private_data, fit_field, made_up_examples, mask_private_data,
+                                         pattern_spans)
 from marketmart.llm.quality import fit_quality, score_quality
 from marketmart.llm.repeated_passages import remove_repeated
 from marketmart.llm.sharding import shard_rows
@@ -137,6 +139,53 @@ def test_private_data_and_its_repeats(spark):
     assert masked[1].n_chars == len(masked[1].text) and masked[2].text is None
 
 
+# Made-up numbers and mailboxes; the last of each pair is what the field adds.
+REPEATS = [
+    ("Call +1 724 555 7058. Later 724 555 7058!", ["724 555 7058"]),
+    ("Call +1 724 555 7058, then (724) 555-7058 or 2024 555 7058 99 or 724 555 70581", ["(724) 555-7058"]),
+    ("card 4111 1111 1111 1111, again 1111 1111 1111, not 1111 2222 3333", ["1111 1111 1111"]),
+    ("jo.lee7@example.com or support@example.com: jo.lee7 helps, support is an ordinary word", ["jo.lee7"]),
+    ("no contact data here, 724 555 7058 stands alone", []),
+]
+
+
+@pytest.mark.parametrize(("text", "expected"), REPEATS)
+def test_repeats_in_other_forms_are_found_in_full(text, expected):
+    base = pattern_spans(text)
+    added = set(consistent_spans(text, base, fit_field())) - set(base)
+    assert [text[a:b] for a, b, _ in sorted(added)] == expected
+
+
+def test_fitted_field_labels_new_texts():
+    right = total = 0
+    for text, missed in made_up_examples(100, seed=77):
+        base = pattern_spans(text)
+        right += set(consistent_spans(text, base, fit_field())) == {*base, *missed}
+        total += 1
+    assert right > 0.85 * total
+
+
+def test_pattern_spans_match_plain_expressions():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def accepted(kind: str, found: str) -> bool:
+        digits = [int(x) for x in found if x in "0123456789"]
+        if kind == "ip":
+            return all(int(x) <= 255 for x in found.split("."))
+        if kind == "card":
+            doubled = [sum(divmod(2 * x, 10)) if i % 2 else x for i, x in enumerate(reversed(digits))]
+            return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    pick = random.Random(6)
+    parts = ["a.b", "@", "x-1.org", ".", " ", "+", "7", "255", "300", "4111 1111 1111 1111", "10.0.0.1", "(", ")", "-", "é", "00", "5555"]
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 14)))
+        expected = [(m.start(), m.end(), kind) for kind, p in plain.items() for m in re.finditer(p, text) if accepted(kind, m.group())]
+        assert pattern_spans(text) == sorted(expected, key=lambda x: (x[0], list(plain).index(x[2])))
+
+
 def test_top_k_matches_all_products(spark):
     pick = np.random.RandomState(2)
     rows = [(i, [float(x) for x in pick.randn(8)]) for i in range(300)] + [(300, None), (301, [float("nan")] * 8)]
