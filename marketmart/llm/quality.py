@@ -1,8 +1,8 @@
 """Text quality by a similarity-weighted vote of the nearest labelled documents.
 
-A document is described by the shapes of its words: case, length, ending and whether the same word came
-shortly before.  Latent semantic analysis of the labelled documents turns the shape counts into short
-vectors.  Every document is then compared with all labelled vectors, block by block, and the labels
+A document is described by its words, hashed to a fixed number of terms, and by their shapes: case, length,
+ending and whether the same word came shortly before.  Latent semantic analysis of the labelled documents turns
+these counts into short vectors.  Every document is then compared with all labelled vectors, block by block, and the labels
 of the most similar ones are weighted by their cosine.
 """
 
@@ -25,6 +25,8 @@ DIMENSIONS = 48
 ENDINGS = b".,;:!?|#*%&$\"'"
 REPEAT_LAGS = 8
 SHAPES = 4 * 4 * 17 * 3
+TERM_BITS = 10
+COUNTS = SHAPES + (1 << TERM_BITS)
 
 _ENDING = np.full(256, 15, dtype=np.int64)
 _ENDING[np.frombuffer(ENDINGS, np.uint8)] = np.arange(len(ENDINGS))
@@ -36,12 +38,12 @@ _ASCII_LETTER = _UPPER.copy()
 _ASCII_LETTER[97:123] = 1
 
 
-def shape_counts(texts: pa.Array) -> np.ndarray:
-    """How often each word shape occurs in each text."""
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """How often each word shape and each hashed word occurs in each text."""
     raw, offsets = text_bytes(texts)
     starts, ends, first = word_spans(raw, offsets)
     if not len(starts):
-        return np.zeros((len(texts), SHAPES), dtype=np.float32)
+        return np.zeros((len(texts), COUNTS), dtype=np.float32)
     upper = np.add.reduceat(_UPPER[raw], starts)
     letters = np.add.reduceat(_ASCII_LETTER[raw], starts)
     case = np.where(upper == 0, 0, np.where(upper == 1, 1, np.where(upper == letters, 2, 3)))
@@ -53,7 +55,9 @@ def shape_counts(texts: pa.Array) -> np.ndarray:
         same = (hashes[lag:] == hashes[:-lag]) & (text[lag:] == text[:-lag])
         repeat[lag:][same] = 2 if lag == 1 else 1
     shape = ((case * 4 + length) * 17 + _ENDING[raw[ends - 1]]) * 3 + repeat
-    return np.bincount(text * SHAPES + shape, minlength=len(texts) * SHAPES).reshape(-1, SHAPES).astype(np.float32)
+    term = SHAPES + (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+    both = np.concatenate([text * COUNTS + shape, text * COUNTS + term])
+    return np.bincount(both, minlength=len(texts) * COUNTS).reshape(-1, COUNTS).astype(np.float32)
 
 
 class NearestVote:
@@ -96,7 +100,7 @@ class NearestVote:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            rows = shape_counts(part.column("text")).astype(np.int32)
+            rows = word_counts(part.column("text")).astype(np.int32)
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array([x.tobytes() for x in rows], pa.binary())],
                                              names=["label", "counts"])
 
@@ -108,7 +112,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_L
     picked = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     found = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text")
              .mapInArrow(_count, "label double, counts binary").toArrow())
-    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.int32).reshape(-1, SHAPES)
+    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.int32).reshape(-1, COUNTS)
     return NearestVote(counts.astype(np.float32), found["label"].to_numpy())
 
 
@@ -123,7 +127,7 @@ def score_quality(documents: DataFrame, model: NearestVote, into: str = "score")
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                scores = shared.value.scores(shape_counts(part.column("text")))
+                scores = shared.value.scores(word_counts(part.column("text")))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())],
                                                  names=[*part.schema.names, into])
 

@@ -125,6 +125,16 @@ def test_quality_learns_from_shapes(spark):
     assert 0 <= scored[500] == scored[501] <= 1
 
 
+def test_quality_learns_from_words_of_the_same_shape(spark):
+    pick = random.Random(4)
+    good, bad = (["".join(pick.choices("abcdefgh", k=5)) for _ in range(40)] for _ in range(2))
+    texts = [(i, " ".join(pick.choices(bad if i % 2 else good, k=60)), 1 - i % 2) for i in range(200)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = fit_quality(rows, rows.where("doc_id < 100").select("doc_id", "quality"))
+    held_out = score_quality(rows.where("doc_id >= 100"), model).collect()
+    assert all((r.score >= 0.5) == bool(r.quality) for r in held_out)
+
+
 def test_private_data_and_its_repeats(spark):
     # Made-up contact data.
     text = "Write to jane.roe@example.com or +1 (724) 555-7058, é 10.0.0.255. Later: 555-7058, not 5557059."
