@@ -21,6 +21,8 @@ from marketmart.llm.words import hash_words, slices, text_bytes, word_spans
 
 LABELLED_LIMIT = 8192
 NEIGHBOURS = 25
+# Labelled documents that are weighted at once; their counts stay in two bytes each until then.
+FIT_BLOCK = 512
 DIMENSIONS = 48
 ENDINGS = b".,;:!?|#*%&$\"'"
 REPEAT_LAGS = 8
@@ -69,14 +71,18 @@ class NearestVote:
         self.weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         self.basis = np.eye(counts.shape[1], dtype=np.float32)
         if len(counts):
-            weighted = self._weighted(counts)
-            _, basis = np.linalg.eigh(weighted.T @ weighted)
+            products = np.zeros((counts.shape[1],) * 2, dtype=np.float32)
+            for start in range(0, len(counts), FIT_BLOCK):
+                weighted = self._weighted(counts[start:start + FIT_BLOCK])
+                products += weighted.T @ weighted
+            _, basis = np.linalg.eigh(products)
             self.basis = np.ascontiguousarray(basis[:, ::-1][:, :dimensions], dtype=np.float32)
-        self.vectors = self.latent(counts)
+        self.vectors = np.concatenate([self.latent(counts[start:start + FIT_BLOCK])
+                                       for start in range(0, max(1, len(counts)), FIT_BLOCK)])
         self.usual = float(labels.mean()) if len(labels) else 0.5
 
     def _weighted(self, counts: np.ndarray) -> np.ndarray:
-        share = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * self.weight
+        share = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True, dtype=np.float32), 1), dtype=np.float32) * self.weight
         return share / np.maximum(np.linalg.norm(share, axis=1, keepdims=True), 1e-9)
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
@@ -100,7 +106,7 @@ class NearestVote:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            rows = word_counts(part.column("text")).astype(np.int32)
+            rows = np.minimum(word_counts(part.column("text")), 65535).astype(np.uint16)
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array([x.tobytes() for x in rows], pa.binary())],
                                              names=["label", "counts"])
 
@@ -112,8 +118,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_L
     picked = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     found = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text")
              .mapInArrow(_count, "label double, counts binary").toArrow())
-    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.int32).reshape(-1, COUNTS)
-    return NearestVote(counts.astype(np.float32), found["label"].to_numpy())
+    counts = np.empty((found.num_rows, COUNTS), dtype=np.uint16)
+    for i, row in enumerate(found["counts"]):
+        counts[i] = np.frombuffer(row.as_buffer(), np.uint16)
+    labels = found["label"].to_numpy()
+    del found
+    return NearestVote(counts, labels)
 
 
 def score_quality(documents: DataFrame, model: NearestVote, into: str = "score") -> DataFrame:
