@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -16,7 +15,6 @@ from marketmart.functions.ranks import count_below
 from marketmart.operators import baskets, cleaning, features, forecast, funnels, history, recommendations, scope, value_scores
 from marketmart.plans import analyses
 from marketmart.sources import load_tables
-from marketmart.sources.tables import tables_from
 from marketmart.streaming import sessions
 from marketmart.streaming.jobs import read_stream, run_until_caught_up
 from tests.compare import diff, rows_of_duckdb, rows_of_spark, same_rows
