@@ -27,7 +27,7 @@ TABLE_FILES = {
 }
 
 # Tables that only some jobs read, and that the mart does without.
-EXTRA_TABLE_FILES = {"products": "products", "events": "events"}
+EXTRA_TABLE_FILES = {"products": "products", "events": "events", "order_arrivals": "order_arrivals"}
 
 MONEY = T.DecimalType(18, 2)
 
@@ -79,6 +79,11 @@ EXTRA_SCHEMAS = {
         T.StructField("value", T.DoubleType()),
         T.StructField("props", T.StringType()),
     ]),
+    "order_arrivals": T.StructType([
+        T.StructField("order_id", T.StringType()),
+        T.StructField("order_arrived", T.DateType()),
+        T.StructField("items_arrived", T.DateType()),
+    ]),
 }
 
 # Key column of each table, used by profiling.

@@ -12,7 +12,8 @@ from hypothesis import HealthCheck, given, settings
 from pyspark.sql import functions as F
 
 from marketmart.functions.ranks import count_below
-from marketmart.operators import baskets, cleaning, features, forecast, funnels, history, recommendations, scope, value_scores
+from marketmart.operators import (abc_classes, baskets, bursts, categories, cleaning, features, forecast, funnels, history,
+                                  migrations, recommendations, restatements, scope, value_scores)
 from marketmart.plans import analyses
 from marketmart.sources import load_tables
 from marketmart.streaming import sessions
@@ -28,6 +29,12 @@ JOBS = {
     "value_scores": (analyses.run_customer_value_scores, value_scores.CUSTOMER_VALUE_SCORES_SQL),
     "cleaning": (analyses.run_clean_source_tables, cleaning.CLEAN_SOURCE_TABLES_SQL),
     "funnels": (analyses.run_event_funnels, funnels.EVENT_FUNNELS_SQL),
+    "spend_by_category": (analyses.run_spend_by_category, categories.SPEND_BY_CATEGORY_SQL),
+    "sales_cube": (analyses.run_sales_cube, categories.SALES_CUBE_SQL),
+    "bursts": (analyses.run_order_bursts, bursts.ORDER_BURSTS_SQL),
+    "abc_classes": (analyses.run_product_abc_classes, abc_classes.PRODUCT_ABC_CLASSES_SQL),
+    "restatements": (analyses.run_revenue_restatements, restatements.REVENUE_RESTATEMENTS_SQL),
+    "migrations": (analyses.run_segment_migrations, migrations.SEGMENT_MIGRATIONS_SQL),
     "sessions": (sessions.run_event_sessions, sessions.EVENT_SESSIONS_SQL),
 }
 
@@ -42,7 +49,7 @@ def test_job_matches_its_sql(spark, name, dataset):
 
 
 def check_jobs_on_orders(spark, location):
-    for name in ("order_history", "bought_together", "value_scores", "cleaning"):
+    for name in ("order_history", "bought_together", "value_scores", "cleaning", "bursts", "abc_classes", "migrations"):
         job, sql = JOBS[name]
         check(job(spark, location), sql, location)
 
@@ -219,3 +226,63 @@ def test_recommendations_beat_best_sellers_and_are_new(spark, tmp_path):
     own = {user: {p for u, p in training if u == user} for user in held_out}
     best = {user: [p for p in ranked if p not in own[user]][:5] for user in held_out if user in given}
     assert sum(held_out[u] in given[u] for u in best) > 1.3 * sum(held_out[u] in best[u] for u in best)
+
+
+# --- Bursts, cube and migrations ---------------------------------------------------------------
+
+def test_a_span_leaves_out_the_moment_it_ends(spark):
+    at = dt.datetime(2024, 3, 1, 12)
+    day, tick = dt.timedelta(hours=24), dt.timedelta(microseconds=1)
+    moments = {"edge": [at, at + day], "inside": [at, at + day - tick], "same": [at, at, at + 2 * day],
+               "tie": [at, at + tick, at + 3 * day, at + 3 * day + tick], "before_1970": [dt.datetime(1969, 12, 31, 23), dt.datetime(1970, 1, 1, 1)],
+               None: [at]}
+    orders = spark.createDataFrame([(u, t) for u, ts in moments.items() for t in [*ts, None]], "user_id string, order_purchase_ts timestamp_ntz")
+    assert {r[0]: tuple(r[1:]) for r in bursts.order_bursts(orders).collect()} == {
+        "edge": (2, 1, at), "inside": (2, 2, at), "same": (3, 2, at), "tie": (4, 2, at),
+        "before_1970": (2, 2, dt.datetime(1969, 12, 31, 23))}
+
+
+def test_bursts_of_a_reseller_equal_a_plain_scan(spark):
+    draw = random.Random(5)
+    start, span = dt.datetime(2024, 1, 1), dt.timedelta(hours=5)
+    times = sorted(start + dt.timedelta(minutes=draw.randrange(20_000)) for _ in range(3_000))
+    held = [sum(t <= other < t + span for other in times) for t in times]
+    orders = spark.createDataFrame([("u", t) for t in times], "user_id string, order_purchase_ts timestamp_ntz")
+    [found] = bursts.order_bursts(orders, span).collect()
+    assert tuple(found) == ("u", len(times), max(held), times[held.index(max(held))])
+
+
+def test_a_new_cube_replaces_the_published_one(spark, tmp_path):
+    cells = spark.createDataFrame([("u", "North", None, dt.date(2024, 1, 1), 2, 1, 3, 10)],
+                                  "user_id string, region string, category string, order_month date, orders bigint, "
+                                  "whole_orders bigint, items bigint, spend int")
+    with pytest.raises(FileNotFoundError):
+        categories.current_sales_cube(spark, f"{tmp_path}/cube")
+    for factor in (1, 2):
+        categories.publish_sales_cube(cells.withColumn("items", F.col("items") * factor), f"{tmp_path}/cube")
+    cube = categories.current_sales_cube(spark, f"{tmp_path}/cube")
+    assert cube.count() == 8 and {r.items_ for r in cube.withColumnRenamed("items", "items_").collect()} == {6}
+    # The NULL category holds two orders, which are parts of one whole order.
+    assert {(r.all_categories, r.orders) for r in cube.collect()} == {(0, 2), (1, 1)}
+
+
+def test_months_without_orders_keep_everybody_in_place(spark, tmp_path):
+    months = {"a": [1, 1, 5], "b": [5], None: [3]}
+    orders = spark.createDataFrame([(u, dt.datetime(2024, m, 9)) for u, ms in months.items() for m in ms],
+                                   "user_id string, order_purchase_ts timestamp_ntz")
+    rows = {(r[0].month, *r[1:]) for r in migrations.segment_migrations(orders, str(tmp_path)).collect()}
+    one, few = "1 заказ", "2 — 5 заказов"
+    assert rows == {(1, None, few, 1, 2), *((m, few, few, 1, 0) for m in (2, 3, 4)), (5, few, few, 1, 1), (5, None, one, 1, 1)}
+
+
+def test_new_jobs_accept_empty_tables(spark, tmp_path):
+    location = write_marketplace([[], [], [], [], []])
+    t = load_tables(spark, location)
+    products = spark.createDataFrame([], "product_id string, product_category string")
+    arrivals = spark.createDataFrame([], "order_id string, order_arrived date, items_arrived date")
+    attributed = scope.orders_with_users(t.orders, t.users)
+    for result in (bursts.order_bursts(attributed), migrations.segment_migrations(attributed, f"{tmp_path}/a"),
+                   categories.spend_by_category(t.orders, t.order_items, products),
+                   abc_classes.product_abc_classes(abc_classes.product_sales(t.orders, t.order_items), f"{tmp_path}/b"),
+                   restatements.revenue_restatements(restatements.revenue_by_day_known(t.orders, t.order_items, arrivals))):
+        assert result.count() == 0
