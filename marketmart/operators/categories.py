@@ -6,13 +6,13 @@ best-selling product nor a hot region sends its raw item rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.config import DEFAULT_CONFIG, MartConfig
 from marketmart.functions import round_div
 from marketmart.operators.orders import COST_TYPE
-from marketmart.sources import store_and_reload
+from marketmart.sources import read_stored, store_and_reload
 from marketmart.sources.versions import latest_version, new_version, publish_version
 
 DIMENSIONS = {"region": "all_regions", "category": "all_categories", "order_month": "all_months"}
@@ -66,6 +66,7 @@ def sales_cube(cells: DataFrame) -> DataFrame:
     """``sales_cells`` added up for every combination of region, category and month and all subtotals.
 
     ``all_regions``, ``all_categories`` and ``all_months`` tell a subtotal (1) from a NULL value (0).
+    Without any sales there are no rows, not even a grand total.
     """
     levels = [F.grouping(column).cast("int").alias(flag) for column, flag in DIMENSIONS.items()]
     orders = F.when(F.grouping("category") == 1, F.sum("whole_orders")).otherwise(F.sum("orders"))
@@ -82,12 +83,12 @@ def publish_sales_cube(cells: DataFrame, root: str) -> DataFrame:
     return stored
 
 
-def current_sales_cube(spark, root: str) -> DataFrame:
+def current_sales_cube(spark: SparkSession, root: str) -> DataFrame:
     """The latest published cube under ``root``."""
     folder = latest_version(spark, root)
     if folder is None:
         raise FileNotFoundError(f"no sales cube under {root}; run its job first")
-    return spark.read.parquet(folder)
+    return read_stored(spark, folder)
 
 
 _SOLD_SQL = """

@@ -283,6 +283,7 @@ def test_new_jobs_accept_empty_tables(spark, tmp_path):
     attributed = scope.orders_with_users(t.orders, t.users)
     for result in (bursts.order_bursts(attributed), migrations.segment_migrations(attributed, f"{tmp_path}/a"),
                    categories.spend_by_category(t.orders, t.order_items, products),
+                   categories.sales_cube(categories.sales_cells(attributed, t.order_items, products)),
                    abc_classes.product_abc_classes(abc_classes.product_sales(t.orders, t.order_items), f"{tmp_path}/b"),
                    restatements.revenue_restatements(restatements.revenue_by_day_known(t.orders, t.order_items, arrivals))):
         assert result.count() == 0
