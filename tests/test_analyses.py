@@ -228,6 +228,28 @@ def test_recommendations_beat_best_sellers_and_are_new(spark, tmp_path):
     assert sum(held_out[u] in given[u] for u in best) > 1.3 * sum(held_out[u] in best[u] for u in best)
 
 
+def test_best_products_equal_a_comparison_of_all_pairs(spark, tmp_path):
+    # Made-up vectors around a hundred directions; most products are outside the head.
+    pick = np.random.RandomState(8)
+    around = pick.normal(size=(100, 6))
+    persons = (around[pick.randint(100, size=300)] + 0.02 * pick.normal(size=(300, 6))).astype("f4")
+    products = (around[pick.randint(100, size=3000)] + 0.02 * pick.normal(size=(3000, 6))).astype("f4")
+    asked = [5 if i else 70 for i in range(300)]
+    found = recommendations.best_products(
+        spark.createDataFrame([(i, n, v.tolist()) for i, (n, v) in enumerate(zip(asked, persons))], "user int, asked int, features array<float>"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(products)], "product int, features array<float>"),
+        str(tmp_path), head_size=60, centre_count=300).collect()
+    scores = persons @ products.T
+    given = {}
+    for r in found:
+        assert abs(r.score - scores[r.user, r["product"]]) < 1e-4
+        given.setdefault(r.user, []).append(r.score)
+    for i, n in enumerate(asked):
+        assert np.allclose(sorted(given[i])[-n:], np.sort(scores[i])[-n:], atol=1e-4)
+    asked_centres = spark.read.parquet(f"{tmp_path}/compared").where("user > 0 and centre is not null").count()
+    assert 0 < asked_centres < 0.2 * 300 * 300
+
+
 # --- Bursts, cube and migrations ---------------------------------------------------------------
 
 def test_a_span_leaves_out_the_moment_it_ends(spark):
