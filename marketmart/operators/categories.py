@@ -6,6 +6,8 @@ best-selling product nor a hot region sends its raw item rows to one task.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,16 +20,17 @@ from marketmart.sources.versions import latest_version, new_version, publish_ver
 DIMENSIONS = {"region": "all_regions", "category": "all_categories", "order_month": "all_months"}
 
 
-def order_category_sales(delivered: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order of ``delivered`` and category: items, goods value and delivery charges.
+def order_category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order and category: items, goods value and delivery charges.
 
     Repeated item rows count each time, and repeated product rows do not.  Items of unlisted products
     and of products without a category form the NULL category.
     """
-    per_product = (items.join(delivered.select("order_id"), "order_id", "left_semi").groupBy("order_id", "product_id")
-                   .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("goods"), F.sum("delivery_cost").alias("delivery")))
+    per_product = items.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("goods"), F.sum("delivery_cost").alias("delivery"))
     listed = products.groupBy("product_id").agg(F.max("product_category").alias("category"))
-    return per_product.join(listed, "product_id", "left").groupBy("order_id", "category").agg(
+    # Dealt out by order alone, the rows need not move again for what is done per order later.
+    return per_product.join(listed, "product_id", "left").repartition("order_id").groupBy("order_id", "category").agg(
         F.sum("items").alias("items"), F.coalesce(F.sum("goods"), F.lit(0)).cast(COST_TYPE).alias("goods"),
         F.coalesce(F.sum("delivery"), F.lit(0)).cast(COST_TYPE).alias("delivery"))
 
@@ -36,7 +39,8 @@ def spend_by_category(orders: DataFrame, items: DataFrame, products: DataFrame,
                       config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per category: delivered orders and items, goods value, delivery charges and percent share of all spend."""
     delivered = orders.where(F.col("order_status") == config.delivered)
-    spend = order_category_sales(delivered, items, products).groupBy("category").agg(
+    sold = items.join(delivered.select("order_id"), "order_id", "left_semi")
+    spend = order_category_sales(sold, products).groupBy("category").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
         F.sum("goods").cast(COST_TYPE).alias("goods_value"), F.sum("delivery").cast(COST_TYPE).alias("delivery_charges"))
     cents = ((F.col("goods_value") + F.col("delivery_charges")) * 100).cast("decimal(38,0)")
@@ -53,7 +57,7 @@ def sales_cells(attributed: DataFrame, items: DataFrame, products: DataFrame,
     """
     delivered = attributed.where(F.col("order_status") == config.delivered)
     one = Window.partitionBy("order_id").orderBy("category")
-    sales = (order_category_sales(delivered, items, products)
+    sales = (order_category_sales(items, products)
              .withColumn("whole", (F.row_number().over(one) == 1).cast("int")))
     month = F.trunc(F.to_date("order_purchase_ts"), "month").alias("order_month")
     return (sales.join(delivered.select("order_id", "user_id", "region", month), "order_id")
@@ -68,11 +72,17 @@ def sales_cube(cells: DataFrame) -> DataFrame:
     ``all_regions``, ``all_categories`` and ``all_months`` tell a subtotal (1) from a NULL value (0).
     Without any sales there are no rows, not even a grand total.
     """
-    levels = [F.grouping(column).cast("int").alias(flag) for column, flag in DIMENSIONS.items()]
-    orders = F.when(F.grouping("category") == 1, F.sum("whole_orders")).otherwise(F.sum("orders"))
-    return cells.cube(*DIMENSIONS).agg(
-        *levels, orders.alias("orders"), F.count_distinct("user_id").alias("persons"),
-        F.sum("items").alias("items"), F.sum("spend").cast(COST_TYPE).alias("spend"))
+    levels = F.array(*(F.struct(*(F.lit(total).alias(flag) for flag, total in zip(DIMENSIONS.values(), totals)))
+                       for totals in product((0, 1), repeat=len(DIMENSIONS))))
+    measures = {"orders": F.when(F.col("all_categories") == 1, F.col("whole_orders")).otherwise(F.col("orders"))}
+    columns = {column: F.when(F.col(flag) == 0, F.col(column)) for column, flag in DIMENSIONS.items()}
+    keys = [*DIMENSIONS, *DIMENSIONS.values()]
+    sums = [F.sum("orders").alias("orders"), F.sum("items").alias("items"), F.sum("spend").cast(COST_TYPE).alias("spend")]
+    # A person's cells, of which there are few, are brought together once.  All levels are then reduced to one row
+    # per person where they are, and only sums without persons are sent on.
+    persons = (cells.repartition("user_id").select("*", F.inline(levels)).withColumns(columns | measures)
+               .groupBy("user_id", *keys).agg(*sums))
+    return persons.groupBy(*keys).agg(sums[0], F.count("user_id").alias("persons"), *sums[1:])
 
 
 def publish_sales_cube(cells: DataFrame, root: str) -> DataFrame:

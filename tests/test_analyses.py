@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -288,6 +289,18 @@ def test_a_new_cube_replaces_the_published_one(spark, tmp_path):
     assert {(r.all_categories, r.orders) for r in cube.collect()} == {(0, 2), (1, 1)}
 
 
+def test_cube_moves_a_persons_cells_once_for_all_levels(spark):
+    cells = spark.createDataFrame([("u", "North", "toys", dt.date(2024, 1, 1), 1, 1, 1, 10), ("u", "North", "art", dt.date(2024, 2, 1), 1, 1, 2, 5),
+                                   (None, "North", "art", dt.date(2024, 2, 1), 1, 1, 1, 1)],
+                                  "user_id string, region string, category string, order_month date, orders bigint, "
+                                  "whole_orders bigint, items bigint, spend int")
+    cube = categories.sales_cube(cells)
+    exchanges = re.findall(r"Exchange (hashpartitioning\(.*?\))", cube._jdf.queryExecution().executedPlan().toString())
+    assert [re.sub(r"#\d+L?", "", x) for x in exchanges if "user_id" in x] == ["hashpartitioning(user_id, 8)"]
+    [total] = cube.where("all_regions + all_categories + all_months = 3").collect()
+    assert (total.orders, total.persons, total["items"], total.spend) == (3, 1, 4, 16)
+
+
 def test_months_without_orders_keep_everybody_in_place(spark, tmp_path):
     months = {"a": [1, 1, 5], "b": [5], None: [3]}
     orders = spark.createDataFrame([(u, dt.datetime(2024, m, 9)) for u, ms in months.items() for m in ms],
