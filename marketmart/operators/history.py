order_history_features: shuffle each customer's orders and reviews once

Symptom: The job shuffles about eight times its input.
Evidence: Over 0.09 GB it wrote 717 MB and read 908 MB of shuffle data in 26 exchanges. Orders were joined with buyers and costs for three uses, grouped by moment, and joined back to their sums by customer and moment.
Fix: Orders and reviews stay single rows and are shuffled once by customer and day. The sums inside a day are running sums over these rows, the days' totals come from the same shuffle, and only days with an earlier one get rows back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 495 s, shuffle 7.28 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.93 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 419 -> 336 MB; at 6 GB of input CPU 3097 -> 1882 s, shuffle 43.74 -> 23.72 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 5.59 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 814 -> 594 s, shuffle 7.29 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.93 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 419 -> 336 MB.

@@ -27,47 +27,51 @@ def _plus(a: Column, b: Column) -> Column:
     return F.coalesce(a + b, a, b)
 
 
-def _totals() -> list[Column]:
-    return [*(F.sum(c).cast(COST_TYPE if c == "spend" else "bigint").alias(c) for c in _SUMS), F.max("last_order").alias("last_order")]
+def _added(config: MartConfig) -> dict[str, Column]:
+    """What a row of the timeline adds to each sum."""
+    placed, status = F.col("order").isNotNull(), F.col("order.order_status")
+    return {"orders": F.when(placed, 1), "canceled": (status == config.canceled).cast("int"),
+            "spend": F.when(status == config.delivered, F.col("order.order_cost")),
+            "reviews": F.when(~placed, 1), "score": F.col("review_score")}
 
 
 def timeline(placed: DataFrame, reviews: DataFrame, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per customer and moment at which orders or reviews became known, with what they add.
+    """One row per order and one per answered review, at the moment when it became known.
 
-    ``placed`` has order_id, user_id, order_purchase_ts, order_status and order_cost.
+    ``placed`` has order_id, user_id, order_purchase_ts, order_status and order_cost.  A row has either an ``order``
+    (its id, status and cost) or a ``review_score``.
     """
-    status = F.col("order_status")
-    bought = placed.select(
-        "user_id", F.col("order_purchase_ts").alias("at"), F.lit(1).alias("orders"),
-        (status == config.canceled).cast("int").alias("canceled"),
-        F.when(status == config.delivered, F.col("order_cost")).alias("spend"),
-        F.lit(None).cast("int").alias("reviews"), F.lit(None).cast("int").alias("score"),
-        F.col("order_purchase_ts").alias("last_order"))
+    bought = placed.select("user_id", F.col("order_purchase_ts").alias("at"),
+                           F.struct("order_id", "order_status", "order_cost").alias("order"))
     answered = (repair_review_scores(reviews, config)
                 .where("review_score is not null and review_answer_timestamp is not null")
                 .select("order_id", "review_score", "review_answer_timestamp")
                 .join(placed.select("order_id", "user_id", "order_purchase_ts"), "order_id"))
-    known = answered.select(
-        "user_id", F.greatest("order_purchase_ts", "review_answer_timestamp").alias("at"),
-        *(F.lit(None).cast(t).alias(c) for c, t in (("orders", "int"), ("canceled", "int"), ("spend", COST_TYPE))),
-        F.lit(1).alias("reviews"), F.col("review_score").alias("score"),
-        F.lit(None).cast("timestamp_ntz").alias("last_order"))
-    return bought.unionByName(known).groupBy("user_id", F.to_date("at").alias("day"), "at").agg(*_totals())
+    known = answered.select("user_id", F.greatest("order_purchase_ts", "review_answer_timestamp").alias("at"), "review_score")
+    return bought.unionByName(known, allowMissingColumns=True).withColumn("day", F.to_date("at"))
 
 
-def known_before(moments: DataFrame) -> DataFrame:
-    """For each row of ``timeline``, the sums over all strictly earlier rows of the customer."""
+def known_before(moments: DataFrame, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The orders of ``timeline``, each with the sums over all strictly earlier rows of the customer."""
+    added, last_order = _added(config), F.when(F.col("order").isNotNull(), F.col("at"))
+    microseconds = (interval_seconds(F.col("at") - F.col("day").cast("timestamp_ntz")) * 1_000_000).cast("bigint")
     days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("user_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-
-    def over(window) -> list[Column]:
-        return [*(F.sum(c).over(window).alias(c) for c in _SUMS), F.max("last_order").over(window).alias("last_order")]
-
-    earlier = (moments.groupBy("user_id", "day").agg(*_totals())
-               .select("user_id", "day", F.struct(*over(days)).alias("before")))
-    return (moments.select("user_id", "day", "at", F.struct(*over(inside)).alias("today"))
-            .join(earlier, ["user_id", "day"])
-            .select("user_id", "at", *(_plus(F.col(f"before.{c}"), F.col(f"today.{c}")).alias(c) for c in _SUMS),
+    inside = Window.partitionBy("user_id", "day").orderBy(microseconds).rangeBetween(Window.unboundedPreceding, -1)
+
+    # The days' totals and the sums inside each day are taken from the same shuffled rows.
+    moments = moments.repartition("user_id", "day")
+    totals = moments.groupBy("user_id", "day").agg(
+        *(F.sum(value).alias(c) for c, value in added.items()), F.max(last_order).alias("last_order"))
+    # A customer's first day has nothing before it and is left out.
+    earlier = (totals.select("user_id", "day", F.struct(
+        *(F.sum(c).over(days).alias(c) for c in _SUMS), F.max("last_order").over(days).alias("last_order")).alias("before"))
+        .where("before.orders is not null or before.reviews is not null"))
+    today = F.struct(*(F.sum(value).over(inside).alias(c) for c, value in added.items()),
+                     F.max(last_order).over(inside).alias("last_order"))
+    return (moments.withColumn("today", today).where("order is not null")
+            .join(earlier, ["user_id", "day"], "left")
+            .select("order.order_id", "user_id", "at", "order.order_status",
+                    *(_plus(F.col(f"before.{c}"), F.col(f"today.{c}")).alias(c) for c in _SUMS),
                     F.greatest("before.last_order", "today.last_order").alias("last_order")))
 
 
@@ -81,9 +85,9 @@ def order_history_features(eligible: DataFrame, items: DataFrame, reviews: DataF
     placed = (eligible.where("user_id is not null and order_purchase_ts is not null")
               .select("order_id", "user_id", "order_purchase_ts", "order_status")
               .join(order_costs(items), "order_id", "left"))
-    past = known_before(timeline(placed, reviews, config)).withColumnRenamed("at", "order_purchase_ts")
+    orders = known_before(timeline(placed, reviews, config), config).withColumnRenamed("at", "order_purchase_ts")
     since = F.floor(interval_seconds(F.col("order_purchase_ts") - F.col("last_order")))
-    return placed.join(past, ["user_id", "order_purchase_ts"]).select(
+    return orders.select(
         "order_id", "user_id", "order_purchase_ts", "order_status",
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("prior_orders"),
         F.coalesce("canceled", F.lit(0)).cast("bigint").alias("prior_canceled_orders"),

@@ -73,6 +73,31 @@ def test_a_customer_with_a_third_of_all_orders_is_spread_by_day(spark):
     assert moments.where("user_id = 'u_hot'").count() > 500 and most < 20
 
 
+def test_order_history_moves_each_customers_rows_once(spark):
+    # Made-up marketplace with orders and reviews without ids, status, score or answer, and orders of one moment.
+    day = dt.datetime(2023, 5, 1)
+    orders = [("o1", "u1", day, "Отменено"), ("o2", "u1", day, None), (None, "u1", day + dt.timedelta(microseconds=1), "Доставлено"),
+              ("o3", "u1", day + dt.timedelta(days=1), "Доставлено"), ("o3", "u1", day + dt.timedelta(days=1), "Доставлено"),
+              ("o4", "u1", day + dt.timedelta(days=3), "Отменено"), ("o5", "u2", day, "Доставлено")]
+    eligible = spark.createDataFrame(orders, "order_id string, user_id string, order_purchase_ts timestamp_ntz, order_status string")
+    items = spark.createDataFrame([("o3", 5, 1), (None, 7, 1)], "order_id string, price int, delivery_cost int")
+    reviews = spark.createDataFrame([("o1", 40, day + dt.timedelta(hours=1)), ("o3", 1, day), (None, 5, day), ("o2", None, day), ("o5", 5, None)],
+                                    "order_id string, review_score int, review_answer_timestamp timestamp_ntz")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        past = history.order_history_features(eligible, items, reviews)
+        found = sorted([row.order_id or "", *row[4:]] for row in past.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert [[x if x is None else float(x) for x in row[1:]] for row in found] == [
+        [2, 1, None, 0, 0, None], [0, 0, None, None, 0, None], [0, 0, None, None, 0, None],
+        [3, 1, None, 86399, 1, 4], [3, 1, None, 86399, 1, 4], [5, 1, 12, 172800, 3, 2], [0, 0, None, None, 0, None]]
+    # By customer and day, the days by customer, and these back to their day.
+    final = past._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(user_id", final)) == 3
+
+
 def test_one_huge_order_is_cut_into_blocks(spark):
     items = spark.createDataFrame([("big", f"p{i}") for i in range(300)] + [("a", "p1"), ("a", "p2"), ("b", "p1"), ("c", None)],
                                   "order_id string, product_id string")
